@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from datecull.functions.dates import DayMatcher
 from datecull.operators.joins import broadcast_if_bounded, broadcast_if_small
@@ -143,6 +144,7 @@ def late_rows_after_purge(
     date_col: str = "date_time",
     arrival_col: str = "logged_at",
     id_col: str = "play_id",
+    arrival_zone: str = "UTC",
 ) -> DataFrame:
     """Rows that arrived after their day had been purged (which brought the day back).
 
@@ -150,7 +152,8 @@ def late_rows_after_purge(
     covers only rows stamped exactly at D's midnight.  ``deleted_at`` is the
     earliest deletion covering the row.  The per-day deletion times are a
     small table (one row per deleted day) joined by broadcast after a size
-    check; the large side is never shuffled.
+    check; the large side is never shuffled.  An arrival column without a
+    time zone is read as wall-clock time in ``arrival_zone``.
     """
     m = DayMatcher.for_column(rows, date_col, "day")
     deletions = (
@@ -165,9 +168,23 @@ def late_rows_after_purge(
     joined = rows.join(deletions, m.day_key() == deletions["__del_day"], "inner")
     exact_at = F.when(m.exact_key().isNotNull(), F.col("__exact_at"))
     deleted_at = F.least(F.col("__whole_at"), exact_at)
+    arrived = _as_instant(rows, arrival_col, arrival_zone)
     return (
-        joined.select(F.col(id_col), F.col(date_col), F.col(arrival_col), deleted_at.alias("deleted_at"))
-        .where(F.col("deleted_at").isNotNull() & (F.col(arrival_col) > F.col("deleted_at")))
+        joined.select(F.col(id_col), F.col(date_col), F.col(arrival_col), deleted_at.alias("deleted_at"),
+                      arrived.alias("__arrived"))
+        .where(F.col("deleted_at").isNotNull() & (F.col("__arrived") > F.col("deleted_at")))
+        .drop("__arrived")
+    )
+
+
+def _as_instant(rows: DataFrame, col_name: str, zone: str):
+    """An instant for a timestamp column; wall-clock values are read in ``zone``."""
+    if isinstance(rows.schema[col_name].dataType, T.TimestampType):
+        return F.col(col_name)
+    c = F.col(col_name)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.date_part(F.lit("SECOND"), c), F.lit(zone),
     )
 
 

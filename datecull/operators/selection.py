@@ -47,6 +47,10 @@ class DaySelection(ABC):
     def report(self, df: DataFrame) -> DataFrame:
         """``(day, rows_matched)`` for every selected day, 0 for empty days."""
 
+    @abstractmethod
+    def count_matched(self, df: DataFrame) -> tuple[int, int]:
+        """``(rows, rows matched)`` of ``df``, counted in one pass."""
+
     @abstractmethod
     def select_days(self, days: DataFrame, day_col: str = "day") -> DataFrame:
         """Keep the rows of a frame of dates whose date is selected (e.g. partition values)."""
@@ -82,6 +86,10 @@ class RangeSelection(DaySelection):
     def hit(self, df) -> Column:
         return self.matcher(df, self.mode).range_hit(self.rng)
 
+    def count_matched(self, df):
+        row = df.agg(F.count(F.lit(1)), F.count_if(self.hit(df))).first()
+        return int(row[0]), int(row[1])
+
     def days(self, spark):
         return range_days(spark, self.rng)
 
@@ -147,6 +155,16 @@ class DaySetSelection(DaySelection):
     def days(self, spark):
         return self._days.select(F.col(_SEL_DAY).alias("day"))
 
+    def is_empty(self) -> bool:
+        self._day_set()
+        return self._n_days == 0
+
+    def count_matched(self, df):
+        days = self._day_set().withColumn("__sel_hit", F.lit(True))
+        joined = df.join(days, self._condition(df, days), "left")
+        row = joined.agg(F.count(F.lit(1)), F.count_if(F.col("__sel_hit").isNotNull())).first()
+        return int(row[0]), int(row[1])
+
     def report(self, df):
         m = self.matcher(df, "day")
         counts = (

@@ -444,6 +444,25 @@ def late_plays_after_purge(spark: SparkSession, folder: str) -> DataFrame:
     return audit_ops.late_rows_after_purge(plays, read_table(spark, folder, "purge_audit"), "plays")
 
 
+LATE_ALBUM_LOADS_SQL = """
+WITH del AS (
+  SELECT day, min(logged_at) AS deleted_at
+  FROM purge_audit WHERE table_name = 'album_play_day' AND status = 'deleted' AND day IS NOT NULL GROUP BY day)
+SELECT a.id, a.date_time, a.created_at, d.deleted_at
+FROM album_play_day a JOIN del d ON a.date_time = d.day
+WHERE timezone('UTC', a.created_at) > d.deleted_at
+"""
+
+
+def late_album_loads_after_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Album rollup rows loaded (created_at, read as UTC) after their day had been purged."""
+    album = read_table(spark, folder, "album_play_day")
+    return audit_ops.late_rows_after_purge(
+        album, read_table(spark, folder, "purge_audit"), "album_play_day",
+        date_col="date_time", arrival_col="created_at", id_col="id", arrival_zone="UTC",
+    )
+
+
 PURGE_RESIDUE_SQL = f"""
 WITH del AS (SELECT DISTINCT table_name, day FROM purge_audit
              WHERE status = 'deleted' AND day IS NOT NULL

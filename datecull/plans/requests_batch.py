@@ -76,6 +76,7 @@ def run_requests(
     trail = AuditTrail(spark, audit_path)
 
     targets = [r["target_table"] for r in stage.where(F.col("n_days") > 0).select("target_table").distinct().collect()]
+    planned = []
     for name in targets:
         frame = spark.table(tables[name])
         col_name = date_cols[name]
@@ -94,7 +95,12 @@ def run_requests(
             F.lit("started").alias("status"),
             F.current_timestamp().alias("logged_at"),
         )
-        trail.append(per_day)
+        planned.append(per_day)
+    if planned:
+        started_rows = planned[0]
+        for more in planned[1:]:
+            started_rows = started_rows.unionByName(more)
+        trail.append(started_rows)
 
     started = trail.read().where(F.col("run_id").startswith(batch + "-") & (F.col("status") == "started"))
     for name in targets:

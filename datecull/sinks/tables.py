@@ -83,7 +83,9 @@ def _partition_days(spark: SparkSession, table: str, date_col: str, kind: str) -
     return parts.select(raw.alias("spec_value"), day.alias("day"))
 
 
-def drop_day_partitions(spark: SparkSession, table: str, date_col: str, selection: DaySelection) -> list[str]:
+def drop_day_partitions(
+    spark: SparkSession, table: str, date_col: str, selection: DaySelection, layout: TableLayout | None = None
+) -> list[str]:
     """Drop every existing day partition of ``table`` that ``selection`` selects.
 
     The table must be managed and partitioned by ``date_col`` alone (a date,
@@ -124,7 +126,9 @@ def _drop_specs(spark: SparkSession, table: str, specs: list[dict]) -> None:
         spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS {', '.join(parts)}")
 
 
-def staged_swap(spark: SparkSession, table: str, selection: DaySelection) -> int:
+def staged_swap(
+    spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout | None = None
+) -> int:
     """Replace an unpartitioned managed table by its survivors via a staged copy.
 
     1. count input rows and matched rows in one pass;
@@ -136,11 +140,11 @@ def staged_swap(spark: SparkSession, table: str, selection: DaySelection) -> int
     If staging fails the original is untouched.  Returns the rows removed.
     Requires a single writer: the two renames are not one atomic step.
     """
-    layout = table_layout(spark, table)
+    layout = layout or table_layout(spark, table)
     if not layout.managed or layout.partition_cols:
         raise ValueError(f"{table} must be a managed, unpartitioned table for a staged swap")
     source = spark.table(table)
-    n_in, n_matched = _count_in_and_matched(source, selection)
+    n_in, n_matched = selection.count_matched(source)
     tag = uuid.uuid4().hex[:10]
     staged, retired = f"{table}__staged_{tag}", f"{table}__retired_{tag}"
     selection.survivors(source).write.format(layout.provider).mode("errorifexists").saveAsTable(staged)
@@ -161,15 +165,9 @@ def staged_swap(spark: SparkSession, table: str, selection: DaySelection) -> int
     return n_matched
 
 
-def _count_in_and_matched(source: DataFrame, selection: DaySelection) -> tuple[int, int]:
-    hit = getattr(selection, "hit", None)
-    if hit is not None:
-        row = source.agg(F.count(F.lit(1)), F.count_if(hit(source))).first()
-        return int(row[0]), int(row[1])
-    return source.count(), selection.matched(source).count()
-
-
-def overwrite_matched_partitions(spark: SparkSession, table: str, selection: DaySelection) -> list[dict]:
+def overwrite_matched_partitions(
+    spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout | None = None
+) -> list[dict]:
     """Rewrite only the partitions of ``table`` that hold matched rows.
 
     The survivors of those partitions are staged to a fresh work folder (Spark
@@ -179,7 +177,7 @@ def overwrite_matched_partitions(spark: SparkSession, table: str, selection: Day
     Partitions without matches are never written.  Returns the partition
     specs that were dropped.
     """
-    layout = table_layout(spark, table)
+    layout = layout or table_layout(spark, table)
     if not layout.managed or not layout.partition_cols:
         raise ValueError(f"{table} must be a managed, partitioned table")
     if selection.date_col in layout.partition_cols:
@@ -217,10 +215,10 @@ def replace_table(spark: SparkSession, table: str, selection: DaySelection) -> s
             f"{table} is not managed; write a cleaned copy to a new location instead (sink_rewrite)"
         )
     if layout.partition_cols == (selection.date_col,):
-        drop_day_partitions(spark, table, selection.date_col, selection)
+        drop_day_partitions(spark, table, selection.date_col, selection, layout)
         return "drop_partitions"
     if layout.partition_cols:
-        overwrite_matched_partitions(spark, table, selection)
+        overwrite_matched_partitions(spark, table, selection, layout)
         return "overwrite_partitions"
-    staged_swap(spark, table, selection)
+    staged_swap(spark, table, selection, layout)
     return "staged_swap"

@@ -1,126 +1,5 @@
-"""Shared fixtures: a local Spark session, the test tables and a result comparer."""
+"""Fixtures shared by the tests."""
 
-from __future__ import annotations
+from support import odd_dir, sf_dir, spark
 
-import math
-import os
-import tempfile
-from datetime import date, datetime
-
-import duckdb
-import numpy as np
-import pandas as pd
-import pytest
-from pyspark.sql import Row, SparkSession
-
-TABLES = (
-    "album_play_day", "plays", "track_play_day", "purge_requests", "purge_audit", "orders",
-)
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="datecull-tests-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("datecull-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, Row):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
-        return v
-    if isinstance(v, date):
-        return v
-    if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x) for x in v)
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in row) for row in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(x) for x in row) for row in con.sql(sql).fetchall()]
-
-
-def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    key = repr
-    return sorted(a, key=key) == sorted(b, key=key)
-
-
-def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
-    got = rows_of_spark(spark_df)
-    want = rows_of_duck(con, sql)
-    if columns is not None:
-        assert spark_df.columns == columns
-    assert len(got) == len(want), (len(got), len(want))
-    if not same_rows(got, want):
-        gs, ws = sorted(got, key=repr), sorted(want, key=repr)
-        diff = [(g, w) for g, w in zip(gs, ws) if g != w][:3]
-        raise AssertionError(f"rows differ, first differences: {diff}")
+__all__ = ["odd_dir", "sf_dir", "spark"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from support import assert_same, duck
 from datecull.plans import play_jobs as J
 
 PAIRS = [
