@@ -104,6 +104,25 @@ def predicate_text(date_col: str, day: Column, match: str = "exact") -> Column:
     return F.format_string(template, F.lit(date_col), day_text(day))
 
 
+def day_scalars(days: DataFrame, cutoff, date_col: str = "date_time", day_col: str = "day") -> DataFrame:
+    """The per-day values a purge works with, for a frame of days.
+
+    ``epoch_s`` (start of the day in seconds since 1970-01-01 UTC),
+    ``before_cutoff`` (strictly before ``cutoff``), ``next_day``, ``day_text``
+    (``YYYY-MM-DD``) and ``predicate`` (the exact delete predicate on
+    ``date_col``).
+    """
+    d = F.col(day_col)
+    return days.select(
+        d.alias("day"),
+        epoch_seconds(d).alias("epoch_s"),
+        (d < F.lit(parse_day(cutoff, "cutoff"))).alias("before_cutoff"),
+        next_day(d).alias("next_day"),
+        day_text(d).alias("day_text"),
+        predicate_text(date_col, d, "exact").alias("predicate"),
+    )
+
+
 @dataclass(frozen=True)
 class DayMatcher:
     """Builds the day key and range predicates for one date column.

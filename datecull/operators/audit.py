@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datecull.functions.dates import DayMatcher
+from datecull.functions.dates import DayMatcher, predicate_text
 from datecull.operators.joins import broadcast_if_bounded, broadcast_if_small
 
 STARTED, DELETED, FAILED, FINISHED = "started", "deleted", "failed", "finished"
@@ -127,6 +127,20 @@ def deleted_days(audit: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def predicate_drift(audit: DataFrame, date_col: str = "date_time") -> DataFrame:
+    """Started and deleted audit rows whose predicate is neither canonical form for their day.
+
+    A run must log the predicate it executes; any other text (a different
+    day, a raw unnormalised bound, another column) means the log and the
+    deletion drifted apart.  Adds ``expected_exact`` and ``expected_whole_day``.
+    """
+    a = distinct_audit(audit).where(F.col("day").isNotNull() & F.col("status").isin(STARTED, DELETED))
+    exact = predicate_text(date_col, F.col("day"), "exact")
+    whole = predicate_text(date_col, F.col("day"), "day")
+    drifted = F.col("predicate").isNull() | ~F.col("predicate").isin(exact, whole)
+    return a.where(drifted).select("*", exact.alias("expected_exact"), whole.alias("expected_whole_day"))
+
+
 def purged_day_coverage(audit: DataFrame) -> DataFrame:
     """Every (table, day) some run deleted: first deletion time, number of runs, whole-day flag."""
     a = distinct_audit(audit).where(_is(DELETED) & F.col("day").isNotNull())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datecull.functions.bounds import DEFAULT_RANGE
-from datecull.functions.dates import predicate_text
+from datecull.functions.dates import day_scalars, predicate_text
 from datecull.operators import audit as audit_ops
 from datecull.operators import purge as purge_ops
 from datecull.operators import reports
@@ -346,8 +346,38 @@ def play_tables_dry_run(spark: SparkSession, folder: str, start: str = START, en
     return out
 
 
+ALBUM_DAY_SCALARS_SQL = """
+SELECT day, CAST(epoch(day) AS BIGINT) AS epoch_s, day < DATE '2017-05-01' AS before_cutoff,
+       day + 1 AS next_day, strftime(day, '%Y-%m-%d') AS day_text,
+       'date_time = ''' || strftime(day, '%Y-%m-%d') || '''' AS predicate
+FROM (SELECT DISTINCT date_time AS day FROM album_play_day WHERE date_time IS NOT NULL)
+"""
+
+
+def album_day_scalars(spark: SparkSession, folder: str, cutoff: str = END) -> DataFrame:
+    """Per distinct day of the album rollup: epoch seconds, cutoff test, next day, text and predicate."""
+    album = read_table(spark, folder, "album_play_day")
+    days = album.where(F.col("date_time").isNotNull()).select(F.col("date_time").alias("day")).distinct()
+    return day_scalars(days, cutoff)
+
+
 # ---------------------------------------------------------------- audit trail
 
+AUDIT_PREDICATE_DRIFT_SQL = """
+SELECT *, 'date_time = ''' || strftime(day, '%Y-%m-%d') || '''' AS expected_exact,
+       'CAST(date_time AS DATE) = ''' || strftime(day, '%Y-%m-%d') || '''' AS expected_whole_day
+FROM (SELECT DISTINCT * FROM purge_audit WHERE day IS NOT NULL AND status IN ('started', 'deleted'))
+WHERE predicate IS NULL
+   OR predicate NOT IN ('date_time = ''' || strftime(day, '%Y-%m-%d') || '''',
+                        'CAST(date_time AS DATE) = ''' || strftime(day, '%Y-%m-%d') || '''')
+"""
+
+
+def audit_predicate_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows whose logged predicate does not match the day they claim to have purged."""
+    return audit_ops.predicate_drift(read_table(spark, folder, "purge_audit"))
+
+
 AUDIT_RUN_SUMMARY_SQL = """
 WITH a AS (SELECT DISTINCT * FROM purge_audit)
 SELECT run_id, min(table_name) AS table_name,

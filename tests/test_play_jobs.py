@@ -33,6 +33,9 @@ PAIRS = [
     (J.late_plays_after_purge, J.LATE_PLAYS_SQL),
     (J.rollup_purge_residue, J.PURGE_RESIDUE_SQL),
     (J.validate_purge_requests, J.VALIDATE_REQUESTS_SQL),
+    (J.album_day_scalars, J.ALBUM_DAY_SCALARS_SQL),
+    (J.audit_predicate_drift, J.AUDIT_PREDICATE_DRIFT_SQL),
+    (J.late_album_loads_after_purge, J.LATE_ALBUM_LOADS_SQL),
 ]
 
 
