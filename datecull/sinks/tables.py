@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from datecull.functions.dates import DATE, STRING, column_kind, iso_day
 from datecull.operators.joins import broadcast_if_small
 from datecull.operators.selection import DaySelection
-from datecull.workspace import new_work_dir
 
 # Partition specs per ALTER TABLE ... DROP statement.
 DROP_BATCH = 200
@@ -170,10 +169,11 @@ def overwrite_matched_partitions(
 ) -> list[dict]:
     """Rewrite only the partitions of ``table`` that hold matched rows.
 
-    The survivors of those partitions are staged to a fresh work folder (Spark
-    refuses to overwrite a table from a plan that reads it, and the staged
-    copy also cuts the lineage), written back with dynamic partition
+    The survivors of those partitions are staged in a managed staging table
+    (Spark refuses to overwrite a table from a plan that reads it, and the
+    staged copy also cuts the lineage), written back with dynamic partition
     overwrite, and partitions left with no survivors are dropped explicitly.
+    The staging table is dropped once the table has been rewritten.
     Partitions without matches are never written.  Returns the partition
     specs that were dropped.
     """
@@ -187,9 +187,9 @@ def overwrite_matched_partitions(
     columns = _table_columns(spark, table)
     touched = broadcast_if_small(selection.matched(source).select(*part_cols).distinct())
     kept = selection.survivors(source).join(touched, part_cols, "left_semi").select(*columns)
-    stage = new_work_dir(spark, "overwrite-stage")
-    kept.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage).select(*columns)
+    stage = f"{table}__stage_{uuid.uuid4().hex[:10]}"
+    kept.write.format(layout.provider).mode("errorifexists").saveAsTable(stage)
+    staged = spark.table(stage).select(*columns)
     emptied = touched.join(staged.select(*part_cols).distinct(), part_cols, "left_anti")
     emptied_specs = [row.asDict() for row in emptied.collect()]
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -199,6 +199,7 @@ def overwrite_matched_partitions(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     _drop_specs(spark, table, emptied_specs)
+    spark.sql(f"DROP TABLE {quote_table(stage)}")
     spark.catalog.refreshTable(table)
     return emptied_specs
 
