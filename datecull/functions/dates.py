@@ -20,9 +20,10 @@ predicate is written so that Parquet can push it down.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta, timezone
-from zoneinfo import ZoneInfo
+from datetime import datetime, time, timedelta, timezone, tzinfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ TIMESTAMP = "timestamp"
 STRING = "string"
 
 _MICROS_PER_DAY = 86_400_000_000
+_OFFSET = re.compile(r"(?:UTC|GMT)?([+-])(\d{1,2})(?::?(\d{2}))?")
+
+
+def zone_of(name: str) -> tzinfo:
+    """A region zone (``Asia/Shanghai``) or a fixed offset (``+08:00``, ``UTC+8``) as accepted by Spark."""
+    try:
+        return ZoneInfo(name)
+    except (ZoneInfoNotFoundError, ValueError):
+        pass
+    m = _OFFSET.fullmatch(name.strip())
+    if not m:
+        raise ValueError(f"unknown time zone {name!r}")
+    sign = 1 if m.group(1) == "+" else -1
+    return timezone(sign * timedelta(hours=int(m.group(2)), minutes=int(m.group(3) or 0)))
 _ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -146,7 +161,8 @@ class DayMatcher:
         check_match(match)
         if time_zone is None:
             time_zone = df.sparkSession.conf.get("spark.sql.session.timeZone") or "UTC"
-        ZoneInfo(time_zone)
+        if kind == TIMESTAMP:
+            zone_of(time_zone)
         return cls(date_col, kind, match, time_zone)
 
     @property
@@ -187,7 +203,7 @@ class DayMatcher:
         return DayMatcher(self.date_col, self.kind, "exact", self.time_zone).day_key()
 
     def _instant(self, d) -> datetime:
-        local = datetime.combine(d, time(0), tzinfo=ZoneInfo(self.time_zone))
+        local = datetime.combine(d, time(0), tzinfo=zone_of(self.time_zone))
         return local.astimezone(timezone.utc)
 
     def _micros_literal(self, moment: datetime) -> Column:
