@@ -125,6 +125,42 @@ def _drop_specs(spark: SparkSession, table: str, specs: list[dict]) -> None:
         spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS {', '.join(parts)}")
 
 
+def _namespace_and_name(table: str) -> tuple[str | None, str]:
+    parts = [p.strip("`") for p in table.split(".")]
+    return (".".join(parts[:-1]) or None), parts[-1]
+
+
+def _sibling_tables(spark: SparkSession, table: str, marker: str) -> list[str]:
+    """Tables next to ``table`` named ``<table>__<marker>_<tag>`` (catalog metadata only)."""
+    namespace, name = _namespace_and_name(table)
+    prefix = f"{name}__{marker}_".lower()
+    found = spark.catalog.listTables(namespace) if namespace else spark.catalog.listTables()
+    return sorted(
+        (f"{namespace}.{t.name}" if namespace else t.name)
+        for t in found
+        if t.name.lower().startswith(prefix) and not t.isTemporary
+    )
+
+
+def recover_staged_swap(spark: SparkSession, table: str) -> None:
+    """Finish or undo a staged swap that stopped part-way, so that a rerun starts clean.
+
+    * the original was renamed away but the staged copy never took its name:
+      rename the original back (the purge then simply runs again);
+    * the swap completed but the old table was not dropped: drop it;
+    * staging tables left by a failed run are dropped.
+    """
+    retired = _sibling_tables(spark, table, "retired")
+    if not spark.catalog.tableExists(table) and len(retired) == 1:
+        spark.sql(f"ALTER TABLE {quote_table(retired[0])} RENAME TO {quote_table(table)}")
+        retired = []
+    if spark.catalog.tableExists(table):
+        for old in retired:
+            spark.sql(f"DROP TABLE {quote_table(old)}")
+    for stale in _sibling_tables(spark, table, "staged"):
+        spark.sql(f"DROP TABLE {quote_table(stale)}")
+
+
 def staged_swap(
     spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout | None = None
 ) -> int:
@@ -132,13 +168,17 @@ def staged_swap(
 
     1. count input rows and matched rows in one pass;
     2. write the survivors to a staging table next to the original;
-    3. check the staged count equals input minus matched (this also catches
-       rows appended while the job ran), else drop the staging table and fail;
+    3. check the staged count equals input minus matched, and recount the
+       original just before the swap: rows appended while the job ran make
+       either check fail, and the job stops without losing them;
     4. rename the original away, rename the staged table in, then drop the old.
 
-    If staging fails the original is untouched.  Returns the rows removed.
-    Requires a single writer: the two renames are not one atomic step.
+    If staging fails the original is untouched.  A swap interrupted between
+    its steps is repaired by :func:`recover_staged_swap`, which runs first.
+    Returns the rows removed.  Writers must pause for the two renames, which
+    are not one atomic step.
     """
+    recover_staged_swap(spark, table)
     layout = layout or table_layout(spark, table)
     if not layout.managed or layout.partition_cols:
         raise ValueError(f"{table} must be a managed, unpartitioned table for a staged swap")
@@ -148,10 +188,13 @@ def staged_swap(
     staged, retired = f"{table}__staged_{tag}", f"{table}__retired_{tag}"
     selection.survivors(source).write.format(layout.provider).mode("errorifexists").saveAsTable(staged)
     n_staged = spark.table(staged).count()
-    if n_staged != n_in - n_matched:
+    spark.catalog.refreshTable(table)
+    n_now = spark.table(table).count()
+    if n_staged != n_in - n_matched or n_now != n_in:
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(staged)}")
         raise RuntimeError(
-            f"staged copy of {table} has {n_staged} rows, expected {n_in} - {n_matched}; table left unchanged"
+            f"staged copy of {table} has {n_staged} rows, expected {n_in} - {n_matched}, and the table "
+            f"now has {n_now} rows (was {n_in}); table left unchanged"
         )
     spark.sql(f"ALTER TABLE {quote_table(table)} RENAME TO {quote_table(retired)}")
     try:
