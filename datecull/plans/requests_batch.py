@@ -110,7 +110,7 @@ def run_requests(
         selection = DaySetSelection(date_cols[name], wanted, "exact", time_zone)
         replace_table(spark, tables[name], selection)
 
-    trail.append(started.withColumn("status", F.lit("deleted")).withColumn("logged_at", F.current_timestamp()))
+    deleted = started.withColumn("status", F.lit("deleted")).withColumn("logged_at", F.current_timestamp())
     finished = (
         stage.select(run_of.alias("run_id"), F.col("target_table").alias("table_name"))
         .join(started.groupBy("run_id").agg(F.sum("rows_matched").alias("rows_matched")), "run_id", "left")
@@ -120,7 +120,7 @@ def run_requests(
             F.lit("finished").alias("status"), F.current_timestamp().alias("logged_at"),
         )
     )
-    trail.append(finished)
+    trail.append(deleted.unionByName(finished))
 
     totals = (
         trail.read()
