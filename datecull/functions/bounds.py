@@ -78,6 +78,6 @@ class DayRange:
         return f"[{self.start.isoformat()}, {self.end.isoformat()})"
 
 
-# The retention window of the original clean-up job: from 2016-07-11 (inclusive)
+# The default retention window of the play tables: from 2016-07-11 (inclusive)
 # up to 2017-05-01 (exclusive), 294 days.
 DEFAULT_RANGE = DayRange(date(2016, 7, 11), date(2017, 5, 1))

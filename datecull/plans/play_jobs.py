@@ -7,8 +7,8 @@ partner track rollup (``track_play_day``, ``date_time`` as text), the purge
 requests and the purge audit trail, plus ``orders`` for the flagship example.
 
 Each job takes ``(spark, folder)`` plus optional parameters, returns a lazy
-DataFrame and never writes.  Defaults reproduce the original retention
-window, ``[2016-07-11, 2017-05-01)``.  Next to several jobs is a DuckDB SQL
+DataFrame and never writes.  Defaults are the standard retention
+window of the play tables, ``[2016-07-11, 2017-05-01)``.  Next to several jobs is a DuckDB SQL
 statement over the same tables (registered as views under their names) that
 states the expected result; the tests compare the two.
 """
