@@ -8,12 +8,15 @@ small control table; these are ordinary grouped aggregations over it.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from datecull.functions.dates import DayMatcher, predicate_text
-from datecull.operators.joins import broadcast_if_bounded, broadcast_if_small
+from datecull.functions.bounds import DayRange
+from datecull.operators.joins import broadcast_if_bounded, day_set_stats
 
 STARTED, DELETED, FAILED, FINISHED = "started", "deleted", "failed", "finished"
 # Predicate prefix that marks a whole-day deletion in the trail.
@@ -166,7 +169,9 @@ def late_rows_after_purge(
     covers only rows stamped exactly at D's midnight.  ``deleted_at`` is the
     earliest deletion covering the row.  The per-day deletion times are a
     small table (one row per deleted day) joined by broadcast after a size
-    check; the large side is never shuffled.  An arrival column without a
+    check; the large side is never shuffled, and only rows between the first
+    and last deleted day are read (a range filter the scan applies).  An
+    arrival column without a
     time zone is read as wall-clock time in ``arrival_zone``.
     """
     m = DayMatcher.for_column(rows, date_col, "day")
@@ -178,7 +183,12 @@ def late_rows_after_purge(
             F.min(F.when(~F.col("predicate").startswith(WHOLE_DAY_PREFIX), F.col("logged_at"))).alias("__exact_at"),
         )
     )
-    deletions = broadcast_if_small(deletions)
+    n_days, first, last = day_set_stats(deletions, "__del_day")
+    deletions = broadcast_if_bounded(deletions, n_days)
+    if first is None:
+        rows = rows.where(F.lit(False))
+    else:
+        rows = rows.where(m.range_hit(DayRange(first, last + timedelta(days=1))))
     joined = rows.join(deletions, m.day_key() == deletions["__del_day"], "inner")
     exact_at = F.when(m.exact_key().isNotNull(), F.col("__exact_at"))
     deleted_at = F.least(F.col("__whole_at"), exact_at)
@@ -214,8 +224,12 @@ def purge_residue(audit: DataFrame, tables: dict[str, tuple[DataFrame, str]]) ->
     for name, (frame, date_col) in tables.items():
         m = DayMatcher.for_column(frame, date_col, "exact")
         days = deleted_days(audit, name).withColumnRenamed("day", "__res_day")
-        n_days = days.count()
+        n_days, first, last = day_set_stats(days, "__res_day")
         days_b = broadcast_if_bounded(days, n_days)
+        if first is None:
+            frame = frame.where(F.lit(False))
+        else:
+            frame = frame.where(m.range_hit(DayRange(first, last + timedelta(days=1))))
         keyed = frame.select(m.day_key().alias("__key"))
         counts = (
             keyed.join(days_b, keyed["__key"] == days_b["__res_day"], "left_semi")

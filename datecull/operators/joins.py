@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,9 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     requests), where one extra count is cheap.
     """
     return broadcast_if_bounded(df, df.count(), limit)
+
+
+def day_set_stats(days: DataFrame, day_col: str) -> tuple[int, date | None, date | None]:
+    """Row count and first/last day of a small frame of days, in one aggregate."""
+    row = days.agg(F.count(F.lit(1)), F.min(day_col), F.max(day_col)).first()
+    return int(row[0]), row[1], row[2]

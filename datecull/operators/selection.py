@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datecull.functions.bounds import DayRange, check_match
 from datecull.functions.dates import DayMatcher
-from datecull.operators.joins import broadcast_if_bounded
+from datecull.operators.joins import broadcast_if_bounded, day_set_stats
 from datecull.operators.purge import range_days
 
 _SEL_DAY = "__sel_day"
@@ -130,6 +131,7 @@ class DaySetSelection(DaySelection):
             .agg(F.coalesce(F.bool_or(whole), F.lit(False)).alias(_SEL_WHOLE))
         )
         self._n_days: int | None = None
+        self._span: DayRange | None = None
 
     @property
     def match(self) -> str:
@@ -137,9 +139,18 @@ class DaySetSelection(DaySelection):
 
     def _day_set(self) -> DataFrame:
         if self._n_days is None:
-            self._n_days = self._days.count()
+            self._n_days, first, last = day_set_stats(self._days, _SEL_DAY)
+            if first is not None:
+                self._span = DayRange(first, last + timedelta(days=1))
         return broadcast_if_bounded(self._days, self._n_days)
 
+    def _prune(self, df: DataFrame) -> DataFrame:
+        """Keep only rows within the day set's first and last day (pushed to the scan)."""
+        self._day_set()
+        if self._span is None:
+            return df.where(F.lit(False))
+        return df.where(self.matcher(df, "day").range_hit(self._span))
+
     def _condition(self, df: DataFrame, days: DataFrame) -> Column:
         m = self.matcher(df, "day")
         return (m.day_key() == days[_SEL_DAY]) & (days[_SEL_WHOLE] | m.exact_key().isNotNull())
@@ -150,7 +161,8 @@ class DaySetSelection(DaySelection):
 
     def matched(self, df):
         days = self._day_set()
-        return df.join(days, self._condition(df, days), "left_semi")
+        pruned = self._prune(df)
+        return pruned.join(days, self._condition(pruned, days), "left_semi")
 
     def days(self, spark):
         return self._days.select(F.col(_SEL_DAY).alias("day"))

@@ -11,12 +11,14 @@ rows any valid request matched, whatever order the requests came in.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datecull.functions.dates import DayMatcher, predicate_text
-from datecull.operators.joins import broadcast_if_small
+from datecull.functions.bounds import DayRange
+from datecull.operators.joins import broadcast_if_bounded, day_set_stats
 from datecull.operators.requests import PLAY_TABLES, validate_requests
 from datecull.operators.selection import DaySetSelection
 from datecull.sinks.audit import AuditTrail
@@ -41,10 +43,17 @@ def day_counts(table: DataFrame, date_col: str, days: DataFrame, time_zone: str
 
     ``day_rows`` counts values on the day (any time), ``exact_rows`` values
     equal to it (midnight for timestamps); for dates and text they agree.
-    The table is semi-joined to the small set of requested days first.
+    Only rows between the first and last requested day are read (a range
+    filter the scan applies), then semi-joined to the small set of days.
     """
     m = DayMatcher.for_column(table, date_col, "day", time_zone)
-    wanted = broadcast_if_small(days.select(F.col("day").alias("__want")).distinct())
+    wanted = days.select(F.col("day").alias("__want")).distinct()
+    n_days, first, last = day_set_stats(wanted, "__want")
+    wanted = broadcast_if_bounded(wanted, n_days)
+    if first is None:
+        table = table.where(F.lit(False))
+    else:
+        table = table.where(m.range_hit(DayRange(first, last + timedelta(days=1))))
     keyed = table.select(m.day_key().alias("__day"), m.exact_key().isNotNull().alias("__exact"))
     return (
         keyed.join(wanted, keyed["__day"] == wanted["__want"], "left_semi")

@@ -55,3 +55,20 @@ def test_no_python_anywhere(spark, folder):
                 J.validate_purge_requests, J.plays_purge_by_arrival):
         p = plan(job(spark, folder))
         assert "Python" not in p, job.__name__
+
+
+def test_day_set_readers_prune_to_the_set_span(spark, folder):
+    p = plan(J.late_plays_after_purge(spark, folder))
+    assert "PushedFilters: [IsNotNull(date_time), GreaterThanOrEqual(date_time" in p
+    p = plan(J.rollup_purge_residue(spark, folder))
+    assert "GreaterThanOrEqual(date_time" in p
+
+
+def test_day_set_match_prunes(spark, folder):
+    from pyspark.sql import functions as F
+    from datecull.operators.selection import DaySetSelection
+    album = spark.read.parquet(os.path.join(folder, "album_play_day.parquet"))
+    days = spark.createDataFrame([("2016-11-11",), ("2016-11-13",)], "day string").select(
+        F.col("day").cast("date").alias("day"))
+    p = plan(DaySetSelection("date_time", days).matched(album))
+    assert "GreaterThanOrEqual(date_time,2016-11-11)" in p and "LessThan(date_time,2016-11-14)" in p
