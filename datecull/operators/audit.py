@@ -116,9 +116,21 @@ def unfinished_runs(audit: DataFrame) -> DataFrame:
 
 
 def remaining_days(audit: DataFrame, run_id: str) -> DataFrame:
-    """The started days of ``run_id`` that it has not deleted, as ``day: date``."""
-    flags = _run_day_flags(audit.where(F.col("run_id") == run_id))
-    return flags.where(F.col("has_started") & ~F.col("has_deleted")).select("day")
+    """The started days of ``run_id`` that it has not deleted: ``day: date, whole_day: boolean``.
+
+    ``whole_day`` repeats the match of the run's started row for the day: a
+    predicate ``CAST(date_time AS DATE) = 'D'`` was a whole-day deletion.
+    """
+    run = audit.where(F.col("run_id") == run_id)
+    flags = _run_day_flags(run)
+    modes = (
+        distinct_audit(run)
+        .where(_is(STARTED) & F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.coalesce(F.bool_or(F.col("predicate").startswith(WHOLE_DAY_PREFIX)), F.lit(False)).alias("whole_day"))
+    )
+    left = flags.where(F.col("has_started") & ~F.col("has_deleted")).select("day")
+    return left.join(modes, "day", "left").select("day", F.coalesce("whole_day", F.lit(False)).alias("whole_day"))
 
 
 def deleted_days(audit: DataFrame, table_name: str) -> DataFrame:

@@ -180,3 +180,17 @@ def test_request_batch(spark):
     assert ids(spark.table(plays)) == [3, 4]
     assert ids(spark.table(track)) == [2, 4]
     assert ids(spark.table(untouched)) == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_resume_keeps_the_runs_match_mode(spark):
+    rows = [(1, datetime(2016, 7, 11)), (2, datetime(2016, 7, 11, 9)), (3, datetime(2016, 7, 12)),
+            (4, datetime(2016, 7, 12, 9)), (5, None)]
+    table = fresh_table(spark, rows, "id bigint, date_time timestamp_ntz")
+    audit = new_work_dir(spark, "audit")
+    t = datetime(2017, 5, 12, 0, 0)
+    _audit_rows(spark, audit, [
+        ("w1", table, date(2016, 7, 11), "CAST(date_time AS DATE) = '2016-07-11'", 2, "started", t),
+        ("w1", table, date(2016, 7, 12), "date_time = '2016-07-12'", 1, "started", t),
+    ])
+    retention.resume_purge(spark, table, "date_time", audit, "w1")
+    assert ids(spark.table(table)) == [4, 5]

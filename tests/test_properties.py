@@ -1,7 +1,7 @@
 """Laws of purging, checked on generated frames and on the album rollup."""
 
 import os
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -76,3 +76,63 @@ def test_matches_brute_force(spark, values, a, n):
     assert len(report) == max(0, n)
     for d, count in report.items():
         assert count == sum(1 for _, v in rows if v == d)
+
+
+def _strict_iso(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text, re.ASCII):
+        return None
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+texts = st.one_of(
+    st.none(),
+    st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)).map(lambda d: d.isoformat()),
+    st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)).map(lambda d: f"{d.year}-{d.month}-{d.day}"),
+    st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)).map(lambda d: d.isoformat() + " "),
+    st.from_regex(r"2016-0[6-9]-[0-3][0-9]", fullmatch=True),
+    st.text(max_size=12),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(texts, max_size=25),
+       a=st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)),
+       n=st.integers(min_value=0, max_value=60))
+def test_text_matches_brute_force(spark, values, a, n):
+    b = a + timedelta(days=n)
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id int, date_time string")
+    kept = sorted(r["id"] for r in purge_range(df, "date_time", a, b).collect())
+    expected = sorted(i for i, v in rows if _strict_iso(v) is None or not (a <= _strict_iso(v) < b))
+    assert kept == expected
+
+
+stamps = st.one_of(
+    st.none(),
+    st.datetimes(min_value=datetime(2016, 6, 1), max_value=datetime(2016, 9, 1)),
+    st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)).map(
+        lambda d: datetime(d.year, d.month, d.day)),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(stamps, max_size=25),
+       a=st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)),
+       n=st.integers(min_value=0, max_value=60),
+       match=st.sampled_from(["exact", "day"]))
+def test_timestamps_match_brute_force(spark, values, a, n, match):
+    b = a + timedelta(days=n)
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id int, date_time timestamp_ntz")
+    kept = sorted(r["id"] for r in purge_range(df, "date_time", a, b, match).collect())
+
+    def removed(v):
+        if v is None or not (a <= v.date() < b):
+            return False
+        return match == "day" or v == datetime(v.year, v.month, v.day)
+
+    assert kept == sorted(i for i, v in rows if not removed(v))
