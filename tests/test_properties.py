@@ -1,7 +1,8 @@
 """Laws of purging, checked on generated frames and on the album rollup."""
 
 import os
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given, settings
@@ -136,3 +137,36 @@ def test_timestamps_match_brute_force(spark, values, a, n, match):
         return match == "day" or v == datetime(v.year, v.month, v.day)
 
     assert kept == sorted(i for i, v in rows if not removed(v))
+
+
+zones = st.sampled_from(["Asia/Shanghai", "America/Sao_Paulo", "Europe/London", "America/New_York", "UTC"])
+instants = st.one_of(
+    st.none(),
+    st.datetimes(min_value=datetime(2016, 1, 1), max_value=datetime(2017, 12, 31),
+                 timezones=st.just(timezone.utc)),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(values=st.lists(instants, max_size=30), zone=zones,
+       a=st.dates(min_value=date(2016, 1, 1), max_value=date(2017, 12, 1)),
+       n=st.integers(min_value=0, max_value=120), match=st.sampled_from(["exact", "day"]),
+       midnights=st.lists(st.dates(min_value=date(2016, 1, 1), max_value=date(2017, 12, 31)), max_size=5))
+def test_instants_match_brute_force(spark, values, zone, a, n, match, midnights):
+    tz = ZoneInfo(zone)
+    # include local midnights, the values an exact match is about
+    values = values + [datetime(d.year, d.month, d.day, tzinfo=tz).astimezone(timezone.utc) for d in midnights]
+    b = a + timedelta(days=n)
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id int, t timestamp")
+    kept = sorted(r["id"] for r in purge_range(df, "t", a, b, match, zone).collect())
+
+    def removed(v):
+        if v is None:
+            return False
+        local = v.astimezone(tz)
+        if not (a <= local.date() < b):
+            return False
+        return match == "day" or (local.hour, local.minute, local.second, local.microsecond) == (0, 0, 0, 0)
+
+    assert kept == sorted(i for i, v in rows if not removed(v))
