@@ -15,7 +15,6 @@ states the expected result; the tests compare the two.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from datecull.operators.purge import delete_days, purge_range
 from datecull.operators.reports import purge_report
 from datecull.plans import play_jobs as J
 
