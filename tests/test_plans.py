@@ -194,3 +194,24 @@ def test_resume_keeps_the_runs_match_mode(spark):
     ])
     retention.resume_purge(spark, table, "date_time", audit, "w1")
     assert ids(spark.table(table)) == [4, 5]
+
+
+def test_purge_with_verified_archive(spark):
+    table = fresh_table(spark)
+    audit, archive = new_work_dir(spark, "audit"), new_work_dir(spark, "archive")
+    retention.run_purge(spark, table, "date_time", "2016-07-11", "2017-05-01", audit, archive_path=archive)
+    assert ids(spark.table(table)) == [1, 5, 6]
+    assert ids(spark.read.parquet(archive)) == [2, 3, 4, 7, 8]
+
+
+def test_archive_mismatch_stops_before_the_table_changes(spark, monkeypatch):
+    from datecull.operators.selection import RangeSelection
+    table = fresh_table(spark)
+    audit, archive = new_work_dir(spark, "audit"), new_work_dir(spark, "archive")
+    real = RangeSelection.matched
+    monkeypatch.setattr(RangeSelection, "matched", lambda self, df: real(self, df).limit(1))
+    with pytest.raises(RuntimeError):
+        retention.run_purge(spark, table, "date_time", "2016-07-11", "2017-05-01", audit, archive_path=archive)
+    assert ids(spark.table(table)) == [1, 2, 3, 4, 5, 6, 7, 8]
+    statuses = [r["status"] for r in AuditTrail(spark, audit).read().collect()]
+    assert "failed" in statuses and "finished" not in statuses
