@@ -215,3 +215,30 @@ def test_archive_mismatch_stops_before_the_table_changes(spark, monkeypatch):
     assert ids(spark.table(table)) == [1, 2, 3, 4, 5, 6, 7, 8]
     statuses = [r["status"] for r in AuditTrail(spark, audit).read().collect()]
     assert "failed" in statuses and "finished" not in statuses
+
+
+def test_dry_run_writes_nothing(spark):
+    table = fresh_table(spark)
+    audit = new_work_dir(spark, "audit")
+    result = retention.run_purge(spark, table, "date_time", "2016-07-11", "2017-05-01", audit, dry_run=True)
+    assert result.run_id is None and result.report.count() == 294
+    assert result.report.groupBy().sum("rows_matched").first()[0] == 5
+    assert not AuditTrail(spark, audit).exists()
+    assert ids(spark.table(table)) == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_audited_copy_of_a_folder(spark):
+    source = new_work_dir(spark, "src")
+    spark.createDataFrame(ROWS, "id bigint, date_time date").write.parquet(source)
+    dest, audit = new_work_dir(spark, "dest"), new_work_dir(spark, "audit")
+    with pytest.raises(ValueError):
+        retention.run_purge_copy(spark, source, source + "/x", "date_time", "2016-07-11", "2017-05-01", audit)
+    assert not AuditTrail(spark, audit).exists()
+    result = retention.run_purge_copy(spark, source, dest, "date_time", "2016-07-11", "2017-05-01", audit,
+                                      table_name="album_play_day")
+    assert result.method == "rewrite_copy"
+    assert ids(spark.read.parquet(dest)) == [1, 5, 6]
+    assert ids(spark.read.parquet(source)) == [1, 2, 3, 4, 5, 6, 7, 8]
+    rows = AuditTrail(spark, audit).run_rows(result.run_id)
+    assert rows.where("status = 'finished'").first()["rows_matched"] == 5
+    assert rows.where("table_name = 'album_play_day'").count() == 294 * 2 + 1
