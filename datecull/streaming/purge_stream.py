@@ -10,11 +10,12 @@ is never dropped for arriving late.
 removes.  Its state holds one count per day of the purge range, so it stays
 bounded however long the stream runs, and late rows count whenever they
 arrive.  Each micro-batch writes the complete current counts to its own
-epoch folder (idempotent on replay); readers take the newest committed one.
+epoch folder (idempotent on replay); readers take the newest one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -94,23 +95,16 @@ def stream_purge_report(
     query.awaitTermination()
 
 
-def _committed_epochs(spark: SparkSession, sink_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(sink_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        if path.getName().startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            names.append(path.toString())
-    return sorted(names)
-
-
 def read_stream_report(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest committed ``(day, rows_matched)`` counts written by :func:`stream_purge_report`."""
-    epochs = _committed_epochs(spark, sink_dir)
-    if not epochs:
+    """The newest committed ``(day, rows_matched)`` counts written by :func:`stream_purge_report`.
+
+    Each epoch folder is a partition ``epoch=N``; folders whose write never
+    committed hold no data files and are not listed.  The counts are at most
+    one row per day of the range per epoch.
+    """
+    try:
+        epochs = spark.read.parquet(sink_dir)
+    except AnalysisException:
         return spark.createDataFrame([], "day date, rows_matched bigint")
-    return spark.read.parquet(epochs[-1]).select("day", "rows_matched")
+    latest = epochs.agg(F.max("epoch")).first()[0]
+    return epochs.where(F.col("epoch") == F.lit(latest)).select("day", "rows_matched")
