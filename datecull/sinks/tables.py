@@ -161,8 +161,16 @@ def recover_staged_swap(spark: SparkSession, table: str) -> None:
         spark.sql(f"DROP TABLE {quote_table(stale)}")
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Rows were added to or removed from a table while a purge was staging its copy."""
+
+
 def staged_swap(
-    spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout | None = None
+    spark: SparkSession,
+    table: str,
+    selection: DaySelection,
+    layout: TableLayout | None = None,
+    attempts: int = 3,
 ) -> int:
     """Replace an unpartitioned managed table by its survivors via a staged copy.
 
@@ -175,13 +183,25 @@ def staged_swap(
 
     If staging fails the original is untouched.  A swap interrupted between
     its steps is repaired by :func:`recover_staged_swap`, which runs first.
-    Returns the rows removed.  Writers must pause for the two renames, which
-    are not one atomic step.
+    Returns the rows removed.  A copy invalidated by concurrent writes is
+    dropped and staged again, up to ``attempts`` times in all.  Writers must
+    pause for the two renames, which are not one atomic step.
     """
     recover_staged_swap(spark, table)
     layout = layout or table_layout(spark, table)
     if not layout.managed or layout.partition_cols:
         raise ValueError(f"{table} must be a managed, unpartitioned table for a staged swap")
+    for attempt in range(1, attempts + 1):
+        try:
+            return _stage_and_swap(spark, table, selection, layout)
+        except ConcurrentChangeError:
+            if attempt == attempts:
+                raise
+            spark.catalog.refreshTable(table)
+    raise ValueError("attempts must be at least 1")
+
+
+def _stage_and_swap(spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout) -> int:
     source = spark.table(table)
     n_in, n_matched = selection.count_matched(source)
     tag = uuid.uuid4().hex[:10]
@@ -192,7 +212,7 @@ def staged_swap(
     n_now = spark.table(table).count()
     if n_staged != n_in - n_matched or n_now != n_in:
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(staged)}")
-        raise RuntimeError(
+        raise ConcurrentChangeError(
             f"staged copy of {table} has {n_staged} rows, expected {n_in} - {n_matched}, and the table "
             f"now has {n_now} rows (was {n_in}); table left unchanged"
         )
