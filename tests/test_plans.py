@@ -156,6 +156,7 @@ def test_request_batch(spark):
                         "id bigint, date_time string")
     untouched = fresh_table(spark)
     audit = new_work_dir(spark, "audit")
+    # Made-up purge requests, some deliberately malformed.
     requests = spark.createDataFrame([
         (1, "ALBUM_PLAY_DAY", "date_time", "2016-07-11", "2016-07-12", None),
         (2, "plays", "DATE_TIME", "2016-07-11", "2016-07-12", "exact"),

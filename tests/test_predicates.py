@@ -33,6 +33,7 @@ def stamps(spark):
 
 @pytest.fixture(scope="module")
 def texts(spark):
+    # Deliberately malformed date texts, made up for the test.
     rows = [(1, "2016-07-11"), (2, "2016-7-12"), (3, "2016-07-11 10:00:00"), (4, "2016-08-xx"),
             (5, "2017-02-30"), (6, ""), (7, None), (8, "2017-05-01"), (9, "2016-07-11 "),
             (10, " 2016-07-11"), (11, "2016/07/11"), (12, "20160711"), (13, "２０１６-０７-１１"),
