@@ -11,6 +11,7 @@ rows any valid request matched, whatever order the requests came in.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +70,16 @@ def run_requests(
     audit_path: str,
     date_cols: Mapping[str, str] = PLAY_TABLES,
     time_zone: str | None = None,
+    max_parallel_tables: int = 4,
 ) -> DataFrame:
     """Validate and run every purge request; return ``(request_id, ran, reason, rows_matched)``.
 
     ``tables`` maps each request table name to the managed table to purge.
     Each valid request is an audited run (``started`` rows per day with its
     own count, stored before any table changes, then ``deleted`` and
-    ``finished``).  Tables no valid request names are not touched.
+    ``finished``).  Tables no valid request names are not touched.  Up to
+    ``max_parallel_tables`` tables are rewritten at the same time; if any
+    rewrite fails the error is raised before any ``deleted`` row is written.
     """
     validated = validate_requests(requests, date_cols)
     stage = validated.where(F.col("valid"))
@@ -112,12 +116,18 @@ def run_requests(
         trail.append(started_rows)
 
     started = trail.read().where(F.col("run_id").startswith(batch + "-") & (F.col("status") == "started"))
-    for name in targets:
+
+    def purge_table(name: str) -> str:
         wanted = days.where(F.col("target_table") == name).select(
             "day", (F.col("mode") == "day").alias("whole_day")
         )
         selection = DaySetSelection(date_cols[name], wanted, "exact", time_zone)
-        replace_table(spark, tables[name], selection)
+        return replace_table(spark, tables[name], selection)
+
+    # Tables are independent: their rewrites run as concurrent Spark jobs.
+    if targets:
+        with ThreadPoolExecutor(max_workers=min(len(targets), max_parallel_tables)) as pool:
+            list(pool.map(purge_table, targets))
 
     deleted = started.withColumn("status", F.lit("deleted")).withColumn("logged_at", F.current_timestamp())
     finished = (
