@@ -46,7 +46,10 @@ class DaySelection(ABC):
 
     @abstractmethod
     def report(self, df: DataFrame) -> DataFrame:
-        """``(day, rows_matched)`` for every selected day, 0 for empty days."""
+        """``(day, rows_matched)`` for every selected day, 0 for empty days.
+
+        A day set also gives ``whole_day``, the way each day is matched.
+        """
 
     @abstractmethod
     def count_matched(self, df: DataFrame) -> tuple[int, int]:
@@ -188,7 +191,9 @@ class DaySetSelection(DaySelection):
         n = self._n_days or 0
         joined = days.join(broadcast_if_bounded(counts, n), _SEL_DAY, "left")
         return joined.select(
-            F.col(_SEL_DAY).alias("day"), F.coalesce("rows_matched", F.lit(0)).cast("long").alias("rows_matched")
+            F.col(_SEL_DAY).alias("day"),
+            F.coalesce("rows_matched", F.lit(0)).cast("long").alias("rows_matched"),
+            F.col(_SEL_WHOLE).alias("whole_day"),
         )
 
     def select_days(self, days, day_col="day"):

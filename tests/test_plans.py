@@ -193,8 +193,12 @@ def test_resume_keeps_the_runs_match_mode(spark):
         ("w1", table, date(2016, 7, 11), "CAST(date_time AS DATE) = '2016-07-11'", 2, "started", t),
         ("w1", table, date(2016, 7, 12), "date_time = '2016-07-12'", 1, "started", t),
     ])
-    retention.resume_purge(spark, table, "date_time", audit, "w1")
+    result = retention.resume_purge(spark, table, "date_time", audit, "w1")
     assert ids(spark.table(table)) == [4, 5]
+    logged = {r["day"]: (r["predicate"], r["rows_matched"]) for r in
+              AuditTrail(spark, audit).run_rows(result.run_id).where("status = 'started'").collect()}
+    assert logged == {date(2016, 7, 11): ("CAST(date_time AS DATE) = '2016-07-11'", 2),
+                      date(2016, 7, 12): ("date_time = '2016-07-12'", 1)}
 
 
 def test_purge_with_verified_archive(spark):
