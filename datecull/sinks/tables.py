@@ -43,16 +43,38 @@ class TableLayout:
     managed: bool
     partition_cols: tuple[str, ...]
     provider: str
+    num_buckets: int = 0
+    bucket_cols: tuple[str, ...] = ()
+    sort_cols: tuple[str, ...] = ()
+
+
+def _column_list(text: str | None) -> tuple[str, ...]:
+    # DESCRIBE shows column lists as "[`a`, `b`]".
+    if not text:
+        return ()
+    return tuple(part.strip().strip("`") for part in text.strip("[]").split(",") if part.strip())
 
 
 def table_layout(spark: SparkSession, table: str) -> TableLayout:
-    """Managed or external, partition columns and storage format of a catalog table."""
+    """Managed or external, partition columns, storage format and bucketing of a catalog table."""
     info = spark.catalog.getTable(table)
     parts = tuple(c.name for c in spark.catalog.listColumns(table) if c.isPartition)
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}")
-    provider_rows = described.where(F.col("col_name") == "Provider").select("data_type").collect()
-    provider = provider_rows[0][0] if provider_rows else "parquet"
-    return TableLayout(table, (info.tableType or "").upper() == "MANAGED", parts, provider.lower())
+    details = {
+        r["col_name"]: r["data_type"]
+        for r in described.where(F.col("col_name").isin("Provider", "Num Buckets", "Bucket Columns", "Sort Columns"))
+        .select("col_name", "data_type")
+        .collect()
+    }
+    return TableLayout(
+        table,
+        (info.tableType or "").upper() == "MANAGED",
+        parts,
+        (details.get("Provider") or "parquet").lower(),
+        int(details.get("Num Buckets") or 0),
+        _column_list(details.get("Bucket Columns")),
+        _column_list(details.get("Sort Columns")),
+    )
 
 
 def _table_columns(spark: SparkSession, table: str) -> list[str]:
@@ -175,7 +197,8 @@ def staged_swap(
     """Replace an unpartitioned managed table by its survivors via a staged copy.
 
     1. count input rows and matched rows in one pass;
-    2. write the survivors to a staging table next to the original;
+    2. write the survivors to a staging table next to the original, with the
+       same format and bucketing;
     3. check the staged count equals input minus matched, and recount the
        original just before the swap: rows appended while the job ran make
        either check fail, and the job stops without losing them;
@@ -206,7 +229,12 @@ def _stage_and_swap(spark: SparkSession, table: str, selection: DaySelection, la
     n_in, n_matched = selection.count_matched(source)
     tag = uuid.uuid4().hex[:10]
     staged, retired = f"{table}__staged_{tag}", f"{table}__retired_{tag}"
-    selection.survivors(source).write.format(layout.provider).mode("errorifexists").saveAsTable(staged)
+    writer = selection.survivors(source).write.format(layout.provider).mode("errorifexists")
+    if layout.num_buckets:
+        writer = writer.bucketBy(layout.num_buckets, *layout.bucket_cols)
+        if layout.sort_cols:
+            writer = writer.sortBy(*layout.sort_cols)
+    writer.saveAsTable(staged)
     n_staged = spark.table(staged).count()
     spark.catalog.refreshTable(table)
     n_now = spark.table(table).count()
