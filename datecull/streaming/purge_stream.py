@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from datecull.functions.bounds import DayRange
@@ -31,7 +32,7 @@ def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_
     return reader.parquet(source_dir)
 
 
-def stream_purge_filter(
+def start_purge_filter(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
@@ -43,19 +44,43 @@ def stream_purge_filter(
     match: str = "day",
     time_zone: str | None = None,
     files_per_batch: int | None = None,
-) -> None:
-    """Process every file now in ``source_dir`` and stop; rerun to pick up new files."""
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start the purge filter and return the running query.
+
+    With ``interval`` (for example ``'1 minute'``) the query keeps running and
+    picks up new files every interval until stopped; without it, it processes
+    the files present now and stops.
+    """
     selection = RangeSelection(date_col, DayRange.of(start, end), match, time_zone)
     kept = selection.survivors(_source(spark, source_dir, schema, files_per_batch))
-    query = (
+    writer = (
         kept.writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def stream_purge_filter(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    date_col: str,
+    start,
+    end,
+    sink_dir: str,
+    checkpoint_dir: str,
+    match: str = "day",
+    time_zone: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Process every file now in ``source_dir`` and stop; rerun to pick up new files."""
+    start_purge_filter(
+        spark, source_dir, schema, date_col, start, end, sink_dir, checkpoint_dir, match, time_zone, files_per_batch
+    ).awaitTermination()
 
 
 def stream_purge_report(

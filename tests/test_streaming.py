@@ -41,3 +41,19 @@ def test_report_survives_restart(spark):
     stream_purge_report(spark, source, first.schema, "date_time", "2016-07-11", "2017-05-01", sink, ckpt)
     got = {str(r["day"]): r["rows_matched"] for r in read_stream_report(spark, sink).collect()}
     assert got == {"2016-07-11": 1, "2016-09-01": 2}
+
+
+def test_running_filter_picks_up_new_files(spark):
+    from datecull.streaming.purge_stream import start_purge_filter
+    first, second = batches(spark)
+    source, sink, ckpt = (new_work_dir(spark, x) for x in ("src", "sink", "ckpt"))
+    first.write.mode("append").parquet(source)
+    query = start_purge_filter(spark, source, first.schema, "date_time", "2016-07-11", "2017-05-01", sink, ckpt,
+                               interval="1 second")
+    try:
+        query.processAllAvailable()
+        second.write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["play_id"] for r in spark.read.parquet(sink).collect()) == [1, 1, 3, 3, 4]
