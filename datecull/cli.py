@@ -6,7 +6,8 @@ start inclusive, end exclusive):
 * ``report``  print the per-day dry run; changes nothing
 * ``purge``   audited purge of a managed table (``--chunk month`` for one run per month)
 * ``resume``  finish an interrupted run from the audit trail (``--run-id``)
-* ``copy``    write a cleaned copy of a Parquet folder (``--path``, ``--dest``)
+* ``copy``    write a cleaned copy of a Parquet folder (``--path``, ``--dest``; ``--audit`` to log it)
+* ``requests`` validate and run a table of purge requests (``--requests``, ``--map name=table``)
 
 Run it with ``spark-submit`` (or plain ``python`` for a local session); the
 session's own settings (checkpoint folder, shuffle partitions) are used.
@@ -20,7 +21,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from datecull.operators.reports import purge_report
-from datecull.plans.retention import chunked_purge, resume_purge, run_purge
+from datecull.plans.requests_batch import run_requests
+from datecull.plans.retention import chunked_purge, resume_purge, run_purge, run_purge_copy
 from datecull.sinks.files import sink_rewrite
 from datecull.sources.tables import scan_table
 
@@ -52,6 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     common(copy, table=False)
     copy.add_argument("--path", required=True)
     copy.add_argument("--dest", required=True)
+    copy.add_argument("--audit", default=None, help="audit trail folder (optional)")
+    batch = sub.add_parser("requests", help="run a table of purge requests")
+    common(batch, bounds=False, table=False)
+    batch.add_argument("--requests", required=True, help="catalog table of purge requests")
+    batch.add_argument("--map", action="append", required=True, metavar="NAME=TABLE",
+                       help="request table name and the catalog table it purges (repeatable)")
+    batch.add_argument("--audit", required=True)
     return parser
 
 
@@ -71,9 +80,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "resume":
         result = resume_purge(spark, args.table, args.date_col, args.audit, args.run_id, args.match, args.time_zone)
         print(f"{result.run_id}\t{result.table}\t{result.method}")
+    elif args.command == "copy":
+        if args.audit:
+            result = run_purge_copy(
+                spark, args.path, args.dest, args.date_col, args.start, args.end, args.audit, args.match, args.time_zone
+            )
+            print(f"{result.run_id}\t{args.dest}\t{spark.read.parquet(args.dest).count()}")
+        else:
+            out = sink_rewrite(
+                spark, args.path, args.date_col, args.start, args.end, args.dest, args.match, args.time_zone
+            )
+            print(f"{args.dest}\t{out.count()}")
     else:
-        out = sink_rewrite(spark, args.path, args.date_col, args.start, args.end, args.dest, args.match, args.time_zone)
-        print(f"{args.dest}\t{out.count()}")
+        tables = dict(item.split("=", 1) for item in args.map)
+        date_cols = {name: args.date_col for name in tables}
+        result = run_requests(spark, spark.table(args.requests), tables, args.audit, date_cols, args.time_zone)
+        for row in result.orderBy("request_id").toLocalIterator():
+            print(f"{row['request_id']}\t{row['ran']}\t{row['reason'] or ''}\t{row['rows_matched']}")
     return 0
 
 

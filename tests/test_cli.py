@@ -25,3 +25,27 @@ def test_report_purge_and_copy(spark, capsys):
     dest = new_work_dir(spark, "cli-dest")
     main(["copy", "--path", folder, "--dest", dest, "--start", "2016-07-11", "--end", "2017-05-01"], spark)
     assert capsys.readouterr().out.strip().endswith("\t2")
+
+
+def test_requests_and_audited_copy(spark, capsys):
+    rows = [(1, date(2016, 7, 11)), (2, date(2016, 7, 12)), (3, None)]
+    df = spark.createDataFrame(rows, "id int, date_time date")
+    table = f"cli_{uuid.uuid4().hex[:8]}"
+    df.write.saveAsTable(table)
+    # Made-up purge requests for the test.
+    requests = spark.createDataFrame(
+        [(1, "album_play_day", "date_time", "2016-07-11", "2016-07-12", None),
+         (2, "album_play_day", "date_time", "junk", "2016-07-12", None)],
+        "request_id bigint, table_name string, date_col string, start_day string, end_day string, match_mode string")
+    req_table = f"req_{uuid.uuid4().hex[:8]}"
+    requests.write.saveAsTable(req_table)
+    audit = new_work_dir(spark, "cli-audit")
+    main(["requests", "--requests", req_table, "--map", f"album_play_day={table}", "--audit", audit], spark)
+    assert capsys.readouterr().out.splitlines() == ["1\tTrue\t\t1", "2\tFalse\tbad_start\tNone"]
+    assert sorted(r["id"] for r in spark.table(table).collect()) == [2, 3]
+
+    folder, dest = new_work_dir(spark, "cli-src"), new_work_dir(spark, "cli-dest")
+    df.write.parquet(folder)
+    main(["copy", "--path", folder, "--dest", dest, "--start", "2016-07-11", "--end", "2017-05-01",
+          "--audit", audit], spark)
+    assert capsys.readouterr().out.strip().endswith("\t1")
