@@ -18,6 +18,7 @@ entry per partition), never table rows.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -31,6 +32,10 @@ from datecull.operators.selection import DaySelection
 # Partition specs per ALTER TABLE ... DROP statement.
 DROP_BATCH = 200
 
+# Dynamic partition overwrite is a session setting (the writer option is ignored by
+# insertInto), so overwrites from several threads of one session take turns.
+_DYNAMIC_OVERWRITE = threading.Lock()
+
 
 def quote_table(name: str) -> str:
     """Quote a possibly qualified table name part by part."""
@@ -283,12 +288,13 @@ def overwrite_matched_partitions(
     staged = spark.table(stage).select(*columns)
     emptied = touched.join(staged.select(*part_cols).distinct(), part_cols, "left_anti")
     emptied_specs = [row.asDict() for row in emptied.collect()]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    with _DYNAMIC_OVERWRITE:
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            staged.write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     _drop_specs(spark, table, emptied_specs)
     spark.sql(f"DROP TABLE {quote_table(stage)}")
     spark.catalog.refreshTable(table)
