@@ -170,3 +170,28 @@ def test_instants_match_brute_force(spark, values, zone, a, n, match, midnights)
         return match == "day" or (local.hour, local.minute, local.second, local.microsecond) == (0, 0, 0, 0)
 
     assert kept == sorted(i for i, v in rows if not removed(v))
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(stamps, max_size=25),
+       chosen=st.lists(st.tuples(st.dates(min_value=date(2016, 6, 1), max_value=date(2016, 9, 1)), st.booleans()),
+                       max_size=8))
+def test_day_set_with_mixed_modes_matches_brute_force(spark, values, chosen):
+    from datecull.operators.selection import DaySetSelection
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id int, date_time timestamp_ntz")
+    days = spark.createDataFrame(chosen, "day date, whole_day boolean")
+    selection = DaySetSelection("date_time", days)
+    whole = {d for d, w in chosen if w}
+    exact = {d for d, w in chosen if not w}
+
+    def removed(v):
+        if v is None:
+            return False
+        return v.date() in whole or (v.date() in exact and v == datetime(v.year, v.month, v.day))
+
+    want_kept = sorted(i for i, v in rows if not removed(v))
+    assert sorted(r["id"] for r in selection.survivors(df).collect()) == want_kept
+    assert sorted(r["id"] for r in selection.matched(df).collect()) == sorted(i for i, v in rows if removed(v))
+    total, hit = selection.count_matched(df)
+    assert (total, hit) == (len(rows), len(rows) - len(want_kept))
