@@ -247,3 +247,14 @@ def test_audited_copy_of_a_folder(spark):
     rows = AuditTrail(spark, audit).run_rows(result.run_id)
     assert rows.where("status = 'finished'").first()["rows_matched"] == 5
     assert rows.where("table_name = 'album_play_day'").count() == 294 * 2 + 1
+
+
+def test_purge_before_cutoff(spark):
+    table = fresh_table(spark)
+    audit = new_work_dir(spark, "audit")
+    result = retention.purge_before(spark, table, "date_time", "2016-08-01", audit)
+    assert ids(spark.table(table)) == [5, 6, 7, 8]
+    started = AuditTrail(spark, audit).run_rows(result.run_id).where("status = 'started'")
+    assert started.agg(F.min("day"), F.max("day")).first()[:] == (date(2016, 7, 10), date(2016, 7, 31))
+    again = retention.purge_before(spark, table, "date_time", "2016-08-01", audit)
+    assert AuditTrail(spark, audit).run_rows(again.run_id).where("status = 'finished'").first()["rows_matched"] == 0
