@@ -146,3 +146,28 @@ def test_day_key_modes(spark, stamps):
     assert got[2] == (date(2016, 7, 11), date(2016, 7, 11))
     assert got[3] == (None, date(2016, 7, 11))
     assert got[7] == (None, None)
+
+
+def test_day_series_is_empty_for_reversed_ranges(spark):
+    from datecull.operators.purge import day_series
+    assert day_series(spark, "2017-05-01", "2016-07-11").count() == 0
+    assert day_series(spark, "2016-07-11", "2016-07-11").count() == 0
+    assert [r["day"] for r in day_series(spark, "2016-02-28", "2016-03-01").collect()] == [
+        date(2016, 2, 28), date(2016, 2, 29)]
+
+
+def test_day_scalars_ignore_the_session_zone(spark):
+    from datecull.functions.dates import day_scalars
+    days = spark.createDataFrame([(date(2016, 7, 11),), (date(1969, 12, 31),)], "day date")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Shanghai"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(tuple(r) for r in day_scalars(days, "2017-01-01").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
+    got = {r[0]: r for r in results[0]}
+    assert got[date(2016, 7, 11)][1:] == (1468195200, True, date(2016, 7, 12), "2016-07-11", "date_time = '2016-07-11'")
+    assert got[date(1969, 12, 31)][1] == -86400
