@@ -66,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName("datecull").getOrCreate()
+    # A batch purge needs no web UI.
+    spark = spark or SparkSession.builder.appName("datecull").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "report":
         df = scan_table(spark, table=args.table, date_col=args.date_col)
         report = purge_report(df, args.date_col, args.start, args.end, args.match, args.time_zone)
