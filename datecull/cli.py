@@ -77,7 +77,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         run = chunked_purge if args.chunk == "month" else run_purge
         results = run(spark, args.table, args.date_col, args.start, args.end, args.audit, args.match, args.time_zone)
         for result in results if isinstance(results, list) else [results]:
-            print(f"{result.run_id}\t{result.table}\t{result.method}")
+            print(f"{result.run_id}\t{result.table}\t{result.method}\t{result.remaining}")
     elif args.command == "resume":
         result = resume_purge(spark, args.table, args.date_col, args.audit, args.run_id, args.match, args.time_zone)
         print(f"{result.run_id}\t{result.table}\t{result.method}")

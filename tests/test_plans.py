@@ -33,6 +33,7 @@ def test_run_purge_writes_ordered_audit(spark):
     audit = new_work_dir(spark, "audit")
     result = retention.run_purge(spark, table, "date_time", "2016-07-11", "2017-05-01", audit)
     assert ids(spark.table(table)) == [1, 5, 6]
+    assert result.remaining == 0
     rows = AuditTrail(spark, audit).run_rows(result.run_id)
     started = rows.where("status = 'started'")
     deleted = rows.where("status = 'deleted'")
@@ -241,7 +242,7 @@ def test_audited_copy_of_a_folder(spark):
     assert not AuditTrail(spark, audit).exists()
     result = retention.run_purge_copy(spark, source, dest, "date_time", "2016-07-11", "2017-05-01", audit,
                                       table_name="album_play_day")
-    assert result.method == "rewrite_copy"
+    assert result.method == "rewrite_copy" and result.remaining == 0
     assert ids(spark.read.parquet(dest)) == [1, 5, 6]
     assert ids(spark.read.parquet(source)) == [1, 2, 3, 4, 5, 6, 7, 8]
     rows = AuditTrail(spark, audit).run_rows(result.run_id)
