@@ -4,7 +4,8 @@ Commands (all take ``--table`` and ``--date-col``; bounds are ``YYYY-MM-DD``,
 start inclusive, end exclusive):
 
 * ``report``  print the per-day dry run; changes nothing
-* ``purge``   audited purge of a managed table (``--chunk month`` for one run per month)
+* ``purge``   audited purge of a managed table (``--chunk month`` for one run per month,
+  ``--before DAY`` instead of ``--start``/``--end`` for every day before a cutoff)
 * ``resume``  finish an interrupted run from the audit trail (``--run-id``)
 * ``copy``    write a cleaned copy of a Parquet folder (``--path``, ``--dest``; ``--audit`` to log it)
 * ``requests`` validate and run a table of purge requests (``--requests``, ``--map name=table``)
@@ -22,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from datecull.operators.reports import purge_report
 from datecull.plans.requests_batch import run_requests
-from datecull.plans.retention import chunked_purge, resume_purge, run_purge, run_purge_copy
+from datecull.plans.retention import chunked_purge, purge_before, resume_purge, run_purge, run_purge_copy
 from datecull.sinks.files import sink_rewrite
 from datecull.sources.tables import scan_table
 
@@ -31,19 +32,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="datecull", description="Purge date ranges from tables.")
     sub = parser.add_subparsers(dest="command", required=True)
 
-    def common(p, bounds=True, table=True):
+    def common(p, bounds=True, table=True, required=True):
         if table:
             p.add_argument("--table", required=True, help="catalog table name")
         p.add_argument("--date-col", default="date_time")
         p.add_argument("--match", choices=["exact", "day"], default="exact")
         p.add_argument("--time-zone", default=None, help="zone for timestamp (instant) columns")
         if bounds:
-            p.add_argument("--start", required=True)
-            p.add_argument("--end", required=True)
+            p.add_argument("--start", required=required)
+            p.add_argument("--end", required=required)
 
     common(sub.add_parser("report", help="per-day dry run"))
     purge = sub.add_parser("purge", help="audited purge of a managed table")
-    common(purge)
+    common(purge, required=False)
+    purge.add_argument("--before", default=None, help="purge every day before this one (instead of --start/--end)")
     purge.add_argument("--audit", required=True, help="audit trail folder")
     purge.add_argument("--chunk", choices=["none", "month"], default="none")
     resume = sub.add_parser("resume", help="finish an interrupted run")
@@ -65,7 +67,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "purge":
+        has_range = args.start is not None and args.end is not None
+        no_range = args.start is None and args.end is None
+        if not (has_range and args.before is None or no_range and args.before is not None):
+            parser.error("purge takes either --start and --end, or --before")
     # A batch purge needs no web UI.
     spark = spark or SparkSession.builder.appName("datecull").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "report":
@@ -73,6 +81,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         report = purge_report(df, args.date_col, args.start, args.end, args.match, args.time_zone)
         for row in report.orderBy("day").toLocalIterator():
             print(f"{row['day'].isoformat()}\t{row['rows_matched']}")
+    elif args.command == "purge" and args.before is not None:
+        result = purge_before(spark, args.table, args.date_col, args.before, args.audit, args.match, args.time_zone)
+        print(f"{result.run_id}\t{result.table}\t{result.method}\t{result.remaining}")
     elif args.command == "purge":
         run = chunked_purge if args.chunk == "month" else run_purge
         results = run(spark, args.table, args.date_col, args.start, args.end, args.audit, args.match, args.time_zone)

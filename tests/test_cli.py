@@ -49,3 +49,19 @@ def test_requests_and_audited_copy(spark, capsys):
     main(["copy", "--path", folder, "--dest", dest, "--start", "2016-07-11", "--end", "2017-05-01",
           "--audit", audit], spark)
     assert capsys.readouterr().out.strip().endswith("\t1")
+
+
+def test_purge_before_and_argument_checks(spark, capsys):
+    import pytest
+    rows = [(1, date(2016, 7, 11)), (2, date(2016, 9, 1)), (3, None)]
+    table = f"cli_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(rows, "id int, date_time date").write.saveAsTable(table)
+    audit = new_work_dir(spark, "cli-audit")
+    with pytest.raises(SystemExit):
+        main(["purge", "--table", table, "--audit", audit], spark)
+    with pytest.raises(SystemExit):
+        main(["purge", "--table", table, "--audit", audit, "--before", "2016-08-01", "--start", "2016-01-01",
+              "--end", "2016-02-01"], spark)
+    capsys.readouterr()
+    main(["purge", "--table", table, "--audit", audit, "--before", "2016-08-01"], spark)
+    assert sorted(r["id"] for r in spark.table(table).collect()) == [2, 3]
