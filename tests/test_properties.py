@@ -195,3 +195,24 @@ def test_day_set_with_mixed_modes_matches_brute_force(spark, values, chosen):
     assert sorted(r["id"] for r in selection.matched(df).collect()) == sorted(i for i, v in rows if removed(v))
     total, hit = selection.count_matched(df)
     assert (total, hit) == (len(rows), len(rows) - len(want_kept))
+
+
+@settings(max_examples=200, deadline=None)
+@given(counts=st.lists(st.integers(min_value=0, max_value=1000), max_size=60),
+       parts=st.integers(min_value=1, max_value=20))
+def test_balanced_slices_cover_every_day_once(counts, parts):
+    from datecull.sources.jdbc import balanced_date_slices
+    assert balanced_date_slices([(date(2016, 1, d), n) for d, n in [(1, 100), (2, 0), (3, 0)]], 2) == []
+    days = [(date(2016, 1, 1) + timedelta(days=i), n) for i, n in enumerate(counts)]
+    cuts = balanced_date_slices(days, parts)
+    assert len(cuts) <= max(0, parts - 1)
+    assert cuts == sorted(set(cuts))
+    assert all(d in {day for day, _ in days[1:]} for d in cuts)
+    # every slice holds rows, and none holds more than twice the target unless it is a single day
+    bounds = [None] + cuts + [None]
+    total = sum(counts)
+    for lo, hi in zip(bounds, bounds[1:]):
+        inside = [n for d, n in days if (lo is None or d >= lo) and (hi is None or d < hi)]
+        assert sum(inside) > 0 or total == 0
+        if total and len([n for n in inside if n]) > 1:
+            assert sum(inside) <= 2 * total / parts + max(counts)
