@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     common(purge, required=False)
     purge.add_argument("--before", default=None, help="purge every day before this one (instead of --start/--end)")
     purge.add_argument("--audit", required=True, help="audit trail folder")
-    purge.add_argument("--chunk", choices=["none", "month"], default="none")
+    purge.add_argument("--chunk", choices=["none", "month", "week"], default="none")
     resume = sub.add_parser("resume", help="finish an interrupted run")
     common(resume, bounds=False)
     resume.add_argument("--audit", required=True)
@@ -85,8 +85,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         result = purge_before(spark, args.table, args.date_col, args.before, args.audit, args.match, args.time_zone)
         print(f"{result.run_id}\t{result.table}\t{result.method}\t{result.remaining}")
     elif args.command == "purge":
-        run = chunked_purge if args.chunk == "month" else run_purge
-        results = run(spark, args.table, args.date_col, args.start, args.end, args.audit, args.match, args.time_zone)
+        if args.chunk == "none":
+            results = run_purge(
+                spark, args.table, args.date_col, args.start, args.end, args.audit, args.match, args.time_zone
+            )
+        else:
+            results = chunked_purge(
+                spark, args.table, args.date_col, args.start, args.end, args.audit, args.match, args.time_zone,
+                period=args.chunk,
+            )
         for result in results if isinstance(results, list) else [results]:
             print(f"{result.run_id}\t{result.table}\t{result.method}\t{result.remaining}")
     elif args.command == "resume":

@@ -74,6 +74,17 @@ class DayRange:
             cursor = chunk_end
         return chunks
 
+    def week_chunks(self) -> list[DayRange]:
+        """Cut the range at Mondays (ISO week starts) into consecutive sub-ranges."""
+        chunks = []
+        cursor = self.start
+        while cursor < self.end:
+            next_monday = cursor + timedelta(days=7 - cursor.weekday())
+            chunk_end = min(next_monday, self.end)
+            chunks.append(DayRange(cursor, chunk_end))
+            cursor = chunk_end
+        return chunks
+
     def __str__(self) -> str:
         return f"[{self.start.isoformat()}, {self.end.isoformat()})"
 

@@ -1,6 +1,8 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from datecull.functions.bounds import DEFAULT_RANGE, DayRange, check_match, parse_day
 
@@ -51,3 +53,18 @@ def test_match_modes():
     assert check_match("day") == "day"
     with pytest.raises(ValueError):
         check_match("DAY")
+
+
+@given(a=st.dates(min_value=date(1999, 1, 1), max_value=date(2030, 1, 1)), n=st.integers(min_value=-5, max_value=800))
+def test_chunks_cover_the_range(a, n):
+    rng = DayRange(a, a + timedelta(days=n))
+    for chunks, same_period in (
+        (rng.month_chunks(), lambda d, e: (d.year, d.month) == (e.year, e.month)),
+        (rng.week_chunks(), lambda d, e: d.isocalendar()[:2] == e.isocalendar()[:2]),
+    ):
+        assert sum(c.n_days for c in chunks) == rng.n_days
+        assert all(not c.is_empty for c in chunks)
+        assert all(x.end == y.start for x, y in zip(chunks, chunks[1:]))
+        if chunks:
+            assert chunks[0].start == rng.start and chunks[-1].end == rng.end
+        assert all(same_period(c.start, c.end - timedelta(days=1)) for c in chunks)
