@@ -259,3 +259,13 @@ def test_purge_before_cutoff(spark):
     assert started.agg(F.min("day"), F.max("day")).first()[:] == (date(2016, 7, 10), date(2016, 7, 31))
     again = retention.purge_before(spark, table, "date_time", "2016-08-01", audit)
     assert AuditTrail(spark, audit).run_rows(again.run_id).where("status = 'finished'").first()["rows_matched"] == 0
+
+
+def test_weekly_chunks_equal_a_single_purge(spark):
+    table = fresh_table(spark)
+    audit = new_work_dir(spark, "audit")
+    results = retention.chunked_purge(spark, table, "date_time", "2016-07-06", "2016-07-20", audit, period="week")
+    assert len(results) == 3
+    assert ids(spark.table(table)) == [5, 6, 7, 8]
+    with pytest.raises(ValueError):
+        retention.chunked_purge(spark, table, "date_time", "2016-07-06", "2016-07-20", audit, period="day")
