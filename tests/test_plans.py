@@ -269,3 +269,16 @@ def test_weekly_chunks_equal_a_single_purge(spark):
     assert ids(spark.table(table)) == [5, 6, 7, 8]
     with pytest.raises(ValueError):
         retention.chunked_purge(spark, table, "date_time", "2016-07-06", "2016-07-20", audit, period="day")
+
+
+def test_audit_compaction_keeps_every_row(spark):
+    import os
+    table = fresh_table(spark)
+    audit = new_work_dir(spark, "audit")
+    for _ in range(3):
+        retention.run_purge(spark, table, "date_time", "2016-07-11", "2016-07-20", audit)
+    trail = AuditTrail(spark, audit)
+    compacted = trail.compact_to(new_work_dir(spark, "audit-compact"))
+    assert sorted(map(tuple, compacted.read().collect()), key=repr) == sorted(map(tuple, trail.read().collect()), key=repr)
+    files = [f for f in os.listdir(compacted.path.replace("file:", "", 1)) if f.endswith(".parquet")]
+    assert len(files) == 1
