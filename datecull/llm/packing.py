@@ -13,6 +13,7 @@ empty result.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,37 +27,63 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 #: Documents in a group; see :func:`pack`.
 GROUP_DOCUMENTS = 10_000
 #: Words remembered by each worker process; forgotten all at once beyond that.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 #: White space as the tokenizer's split pattern knows it.
-WHITE = r"\t-\r \x85\xa0  -     　"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Letters and the characters that end a run of them in any version of Unicode.
+LETTERS, AFTER_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", r"!-@\[-`{-~"
 
 
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer file, remembering the ids of each word.
 
-    The tokenizer never joins text across the start of white space that follows
-    other characters, so words with their leading white space are encoded apart.
+    The tokenizer never joins text across the end of a run of letters, or across the
+    start of white space that follows other characters, so the parts between are
+    encoded apart.  Words not seen before are encoded together, one to a line.
     """
 
     def __init__(self, path: str) -> None:
+        # Spark runs a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+        self.words = re.compile(
+            f"[{WHITE}]?[{LETTERS}]+(?=[{AFTER_LETTERS}{WHITE}]|\\Z)|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        #: Words whose white space would mix with the line break in front of them.
+        self.mixes = re.compile(f"[{WHITE}](?:[{WHITE}]|\\Z{f'|.*(?:{special})' if special else ''})", re.DOTALL).match
+        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype="int64")
+        for token, i in self.tokenizer.get_vocab().items():
+            self.n_bytes[i] = len(token)  # one character stands for each byte
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        for text in texts:
-            words, known = self.words.findall(text), self.known
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if new:
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(dict.fromkeys(words))
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-            yield b"".join(map(known.__getitem__, words))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        lines = []
+        for word in words:
+            if self.mixes(word):
+                self.known[word] = self._ids(word).tobytes()
+            else:
+                lines.append(word)
+        ids = self._ids("\n".join(lines))
+        ends = np.cumsum([len(word.encode()) + 1 for word in lines])
+        after = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends - 1, side="left") + 1
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(lines, (4 * after).tolist()):
+            self.known[word] = data[begin:end]
+            begin = end + 4  # past the line break
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        words, known = self.words.findall(text), self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        if new := set(words).difference(known):
+            self._learn(new)
+        return b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -81,8 +108,8 @@ def token_pieces(
         encode = encoder(tokenizer_path).encode
         for batch in batches:
             rows = []
-            for key, ids in zip(batch["key"], encode([t or "" for t in batch["text"]])):
-                ids += end
+            for key, text in zip(batch["key"], batch["text"]):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 rows += [(key, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
