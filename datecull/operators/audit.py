@@ -192,7 +192,8 @@ def late_rows_after_purge(
         .groupBy(F.col("day").alias("__del_day"))
         .agg(
             F.min(F.when(F.col("predicate").startswith(WHOLE_DAY_PREFIX), F.col("logged_at"))).alias("__whole_at"),
-            F.min(F.when(~F.col("predicate").startswith(WHOLE_DAY_PREFIX), F.col("logged_at"))).alias("__exact_at"),
+            F.min(F.when(F.col("predicate") == predicate_text(date_col, F.col("day"), "exact"), F.col("logged_at")))
+            .alias("__exact_at"),
         )
     )
     n_days, first, last = day_set_stats(deletions, "__del_day")

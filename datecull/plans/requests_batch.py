@@ -10,6 +10,7 @@ rows any valid request matched, whatever order the requests came in.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -24,7 +25,7 @@ from datecull.operators.requests import PLAY_TABLES, validate_requests
 from datecull.operators.selection import DaySetSelection
 from datecull.sinks.audit import AuditTrail
 from datecull.sinks.tables import replace_table
-from datecull.workspace import new_run_id
+from datecull.workspace import new_run_id, new_work_dir
 
 
 def request_days(validated: DataFrame) -> DataFrame:
@@ -78,10 +79,17 @@ def run_requests(
     Each valid request is an audited run (``started`` rows per day with its
     own count, stored before any table changes, then ``deleted`` and
     ``finished``).  Tables no valid request names are not touched.  Up to
-    ``max_parallel_tables`` tables are rewritten at the same time; if any
-    rewrite fails the error is raised before any ``deleted`` row is written.
+    ``max_parallel_tables`` tables are rewritten at the same time.  Each
+    table's ``deleted`` and ``finished`` rows are written as soon as it is done.
+    If a rewrite fails, its requests get ``failed`` rows, the other tables are
+    still purged, and the error is raised.
+
+    The checked requests are stored once and every step reads that copy, so a
+    request submitted meanwhile waits for the next batch.
     """
-    validated = validate_requests(requests, date_cols)
+    checked = new_work_dir(spark, "requests")
+    validate_requests(requests, date_cols).write.parquet(checked)
+    validated = spark.read.parquet(checked)
     stage = validated.where(F.col("valid"))
     batch = new_run_id()
     run_of = F.concat(F.lit(batch + "-"), F.col("request_id").cast("string"))
@@ -117,30 +125,40 @@ def run_requests(
 
     started = trail.read().where(F.col("run_id").startswith(batch + "-") & (F.col("status") == "started"))
 
-    def purge_table(name: str) -> str:
+    appending = threading.Lock()  # appends to one folder must not overlap
+
+    def log(rows: DataFrame, status: str) -> DataFrame:
+        return rows.select(
+            "run_id", "table_name", F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("predicate"),
+            F.col("rows_matched").cast("long").alias("rows_matched"), F.lit(status).alias("status"),
+            F.current_timestamp().alias("logged_at"))
+
+    runs = stage.select(run_of.alias("run_id"), F.col("target_table").alias("table_name"), "n_days")
+
+    def purge_table(name: str) -> None:
         wanted = days.where(F.col("target_table") == name).select(
             "day", (F.col("mode") == "day").alias("whole_day")
         )
         selection = DaySetSelection(date_cols[name], wanted, "exact", time_zone)
-        return replace_table(spark, tables[name], selection)
-
+        own = runs.where((F.col("table_name") == name) & (F.col("n_days") > 0))
+        try:
+            replace_table(spark, tables[name], selection)
+        except Exception:
+            with appending:
+                trail.append(log(own.withColumn("rows_matched", F.lit(None)), "failed"))
+            raise
+        done = started.where(F.col("table_name") == name)
+        deleted = done.withColumn("status", F.lit("deleted")).withColumn("logged_at", F.current_timestamp())
+        sums = done.groupBy("run_id").agg(F.sum("rows_matched").alias("rows_matched"))
+        with appending:
+            trail.append(deleted.unionByName(log(own.join(sums, "run_id"), "finished")))
+
+    trail.append(log(runs.where(F.col("n_days") <= 0).withColumn("rows_matched", F.lit(0)), "finished"))
     # Tables are independent: their rewrites run as concurrent Spark jobs.
     if targets:
         with ThreadPoolExecutor(max_workers=min(len(targets), max_parallel_tables)) as pool:
             list(pool.map(purge_table, targets))
 
-    deleted = started.withColumn("status", F.lit("deleted")).withColumn("logged_at", F.current_timestamp())
-    finished = (
-        stage.select(run_of.alias("run_id"), F.col("target_table").alias("table_name"))
-        .join(started.groupBy("run_id").agg(F.sum("rows_matched").alias("rows_matched")), "run_id", "left")
-        .select(
-            "run_id", "table_name", F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("predicate"),
-            F.coalesce("rows_matched", F.lit(0)).cast("long").alias("rows_matched"),
-            F.lit("finished").alias("status"), F.current_timestamp().alias("logged_at"),
-        )
-    )
-    trail.append(deleted.unionByName(finished))
-
     totals = (
         trail.read()
         .where(F.col("run_id").startswith(batch + "-") & (F.col("status") == "finished"))

@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or stage data write under the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).
-When that is unset, the session's warehouse folder is used instead, which is
-shared storage too.  Every call returns a new, unique sub-folder, so runs never
+When that is unset, a local session uses its warehouse folder; on a cluster
+that may be a disk of the driver alone, so the setting is required there.  Every call returns a new, unique sub-folder, so runs never
 collide and nothing is ever cleared.
 """
 
@@ -24,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.conf.get("spark.master", "local").partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -282,3 +282,59 @@ def test_audit_compaction_keeps_every_row(spark):
     assert sorted(map(tuple, compacted.read().collect()), key=repr) == sorted(map(tuple, trail.read().collect()), key=repr)
     files = [f for f in os.listdir(compacted.path.replace("file:", "", 1)) if f.endswith(".parquet")]
     assert len(files) == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, "date_time"])
+def test_rows_that_arrive_after_the_archive_are_kept(spark, monkeypatch, partition_by):
+    table = fresh_table(spark, partition_by=partition_by)
+    audit, archive = new_work_dir(spark, "audit"), new_work_dir(spark, "archive")
+    copy = retention.archive_rows
+
+    def and_load(*args):
+        copy(*args)
+        spark.createDataFrame([(9, date(2016, 7, 11))], "id bigint, date_time date").write.insertInto(table)
+
+    monkeypatch.setattr(retention, "archive_rows", and_load)
+    with pytest.raises(retention.ConcurrentChangeError):
+        retention.run_purge(spark, table, "date_time", "2016-07-11", "2017-05-01", audit, archive_path=archive)
+    assert ids(spark.table(table)) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert AuditTrail(spark, audit).read().where("status = 'failed'").count() == 1
+
+
+def test_runs_of_another_database_are_refused(spark):
+    table = fresh_table(spark)
+    audit = new_work_dir(spark, "audit")
+    t = datetime(2017, 5, 12, 0, 0)
+    _audit_rows(spark, audit, [
+        ("r1", f"staging.{table}", date(2016, 7, 11), "date_time = '2016-07-11'", 2, "started", t)])
+    with pytest.raises(ValueError):
+        retention.resume_purge(spark, f"default.{table}", "date_time", audit, "r1")
+    assert spark.table(table).count() == 8
+
+
+def test_a_failing_table_fails_only_its_own_requests(spark, monkeypatch):
+    from datecull.plans import requests_batch
+
+    good, bad = fresh_table(spark), fresh_table(spark)
+    audit = new_work_dir(spark, "audit")
+    requests = new_work_dir(spark, "requests")
+    schema = "request_id bigint, table_name string, date_col string, start_day string, end_day string, match_mode string"
+    # Made-up purge requests; the last one is submitted while the batch runs.
+    spark.createDataFrame([(1, "album_play_day", "date_time", "2016-07-11", "2016-07-12", None),
+                           (2, "track_play_day", "date_time", "2016-07-11", "2016-07-12", None)], schema).write.parquet(requests)
+    late = spark.createDataFrame([(3, "album_play_day", "date_time", "2016-07-13", "2016-07-14", None)], schema)
+    replace = requests_batch.replace_table
+
+    def replace_or_fail(session, table, selection):
+        if table == bad:
+            raise RuntimeError("made-up failure")
+        late.write.mode("append").parquet(requests)
+        return replace(session, table, selection)
+
+    monkeypatch.setattr(requests_batch, "replace_table", replace_or_fail)
+    with pytest.raises(RuntimeError, match="made-up"):
+        run_requests(spark, spark.read.parquet(requests), {"album_play_day": good, "track_play_day": bad}, audit)
+    assert ids(spark.table(good)) == [1, 4, 5, 6, 7, 8] and spark.table(bad).count() == 8
+    found = {(r.table_name, r.status, r.rows_matched) for r in AuditTrail(spark, audit).read().collect()}
+    assert found == {("album_play_day", s, 2) for s in ("started", "deleted", "finished")} | {
+        ("track_play_day", "started", 2), ("track_play_day", "failed", None)}
