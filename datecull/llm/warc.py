@@ -5,8 +5,9 @@ without a body.  An as-of join by canonical URL finds the latest full response f
 before the revisit.  If the validators agree, the revisit stands for that response,
 with the headers that a 304 is allowed to update.
 
-A URL may hold any share of the captures: each day of a URL is searched by itself, and
-only one row a day is carried on to later days.  Bodies are never read.
+A URL may hold any share of the captures: each hour of a URL is searched by itself, and
+only one row an hour is carried on to later hours.  Captures that can't resolve are each
+searched alone.  Bodies are never read.
 
 Defined results for odd input: captures without URL or time resolve to nothing, with
 outcome ``no_response``.  A response at the very instant of the revisit isn't earlier.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Headers that a 304 response updates in the stored one (RFC 9110, section 15.4.5).
 UPDATABLE = ("cache-control", "content-location", "date", "etag", "expires", "vary")
-DAY = 86_400_000_000
+HOUR = 3_600_000_000
 LINE = "\r\n"
 
 
@@ -67,16 +68,16 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     at = F.unix_micros(F.col("captured_at").cast("timestamp"))
     rows = captures.where(F.col("status").isin(200, 304)).select(
         "record_id", "url", "captured_at", "status", "payload_digest", header_fields(F.col("headers")).alias("fields"),
-        canonical_url(F.col("url")).alias("page"), at.alias("at"), F.floor(at / DAY).alias("day"))
+        F.when(at.isNotNull(), canonical_url(F.col("url"))).alias("known"), at.alias("at"),
+        F.floor(at / HOUR).alias("hour")).withColumn("page", F.coalesce("known", F.concat(F.lit(" "), "record_id")))
     response = F.when(F.col("status") == 200, F.struct("at", "record_id", "captured_at", "payload_digest", "fields"))
-    same_day = Window.partitionBy("page", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    known = (F.col("status") == 304) & F.col("page").isNotNull() & F.col("at").isNotNull()
-    today = rows.withColumn("today", F.max(response).over(same_day)).where("status = 304")
-    days = rows.groupBy("page", "day").agg(F.max(response).alias("latest"))
-    before = F.max("latest").over(Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select(F.col("page").alias("its_page"), F.col("day").alias("its_day"), before.alias("before"))
-    found = today.join(days, (F.col("page") == F.col("its_page")) & (F.col("day") == F.col("its_day")), "left")
-    found = found.withColumn("source", F.when(known, F.coalesce("today", "before")))
+    same_hour = Window.partitionBy("page", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    near = rows.withColumn("near", F.max(response).over(same_hour)).where("status = 304")
+    hours = rows.groupBy("page", "hour").agg(F.max(response).alias("latest"))
+    before = F.max("latest").over(Window.partitionBy("page").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(F.col("page").alias("its_page"), F.col("hour").alias("its_hour"), before.alias("before"))
+    found = near.join(hours, (F.col("page") == F.col("its_page")) & (F.col("hour") == F.col("its_hour")), "left")
+    found = found.withColumn("source", F.when(F.col("known").isNotNull(), F.coalesce("near", "before")))
 
     def differs(name: str) -> Column:
         def tag(fields: Column) -> Column:
