@@ -24,6 +24,7 @@ from datecull.functions.dates import day_scalars, predicate_text
 from datecull.operators import audit as audit_ops
 from datecull.operators import purge as purge_ops
 from datecull.operators import reports
+from datecull.operators.checks import purge_wipeout
 from datecull.operators.requests import PLAY_TABLES, validate_requests
 from datecull.sources.tables import scan_table
 
@@ -551,3 +552,20 @@ def validate_purge_requests(spark: SparkSession, folder: str) -> DataFrame:
     return validate_requests(read_table(spark, folder, "purge_requests"))
 
 
+
+
+ALBUM_WIPEOUT_SQL = """
+WITH e AS (
+  SELECT 'user' AS kind, user_id AS entity_id, date_time, play_cnt FROM album_play_day
+  UNION ALL SELECT 'album', album_id, date_time, play_cnt FROM album_play_day)
+SELECT kind, entity_id, count(*) AS rows_lost, CAST(sum(play_cnt) AS BIGINT) AS plays_lost,
+  min(date_time) AS first_day, max(date_time) AS last_day
+FROM e WHERE entity_id IS NOT NULL GROUP BY kind, entity_id
+HAVING bool_and(coalesce(date_time >= DATE '2016-07-11' AND date_time < DATE '2017-05-01', false))
+"""
+
+
+def album_wipeout(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    """Users and albums whose entire history a purge of the album rollup would erase."""
+    albums = read_table(spark, folder, "album_play_day")
+    return purge_wipeout(albums, "date_time", start, end, {"user": "user_id", "album": "album_id"})

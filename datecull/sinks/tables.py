@@ -114,13 +114,11 @@ def _partition_specs(spark: SparkSession, table: str, partition_cols: tuple[str,
         *[F.when(v != NULL_PARTITION, v).alias(c) for c, v in zip(partition_cols, values)])
 
 
-def drop_day_partitions(spark: SparkSession, table: str, date_col: str, selection: DaySelection) -> list[str]:
-    """Drop every existing partition of ``table`` whose day ``selection`` selects.
+def selected_partitions(spark: SparkSession, table: str, date_col: str, selection: DaySelection) -> list[dict]:
+    """The existing partitions of ``table`` whose day ``selection`` selects, as column values in text form.
 
     The table must be managed and partitioned by ``date_col`` (a date, or text
-    in ``YYYY-MM-DD`` form), alone or with other columns.  Selected days
-    without a partition are skipped; partitions with a NULL date are never
-    dropped.  Returns the dropped days.
+    in ``YYYY-MM-DD`` form), alone or with other columns.
     """
     layout = table_layout(spark, table)
     if not layout.managed:
@@ -134,12 +132,23 @@ def drop_day_partitions(spark: SparkSession, table: str, date_col: str, selectio
     day = F.try_to_date(value, "yyyy-MM-dd") if kind == DATE else iso_day(value)
     existing = _partition_specs(spark, table, layout.partition_cols).withColumn("__part_day", day)
     chosen = selection.select_days(existing.where(F.col("__part_day").isNotNull()), "__part_day")
-    specs = [row.asDict() for row in chosen.select(*layout.partition_cols).collect()]
-    _drop_specs(spark, table, specs)
+    return [row.asDict() for row in chosen.select(*layout.partition_cols).collect()]
+
+
+def drop_day_partitions(spark: SparkSession, table: str, date_col: str, selection: DaySelection) -> list[str]:
+    """Drop every existing partition of ``table`` whose day ``selection`` selects.
+
+    For the tables that :func:`selected_partitions` takes.  Selected days
+    without a partition are skipped; partitions with a NULL date are never
+    dropped.  Returns the dropped days.
+    """
+    specs = selected_partitions(spark, table, date_col, selection)
+    drop_partitions(spark, table, specs)
     return sorted({spec[date_col] for spec in specs})
 
 
-def _drop_specs(spark: SparkSession, table: str, specs: list[dict]) -> None:
+def drop_partitions(spark: SparkSession, table: str, specs: list[dict]) -> None:
+    """Drop the partitions with these column values (text, or None for NULL)."""
     for i in range(0, len(specs), DROP_BATCH):
         parts = []
         for spec in specs[i : i + DROP_BATCH]:
@@ -261,9 +270,13 @@ def staged_swap(
     selection: DaySelection,
     layout: TableLayout | None = None,
     attempts: int = 3,
+    added: DataFrame | None = None,
 ) -> int:
     """Replace an unpartitioned managed table by its survivors via a staged copy.
 
+    ``added`` holds stored rows that take the place of the removed ones; columns that it
+    lacks are null in them.
+
     1. count input rows and matched rows in one pass;
     2. write the survivors to a staging table next to the original, with the
        same format and bucketing;
@@ -284,7 +297,7 @@ def staged_swap(
         raise ValueError(f"{table} must be a managed, unpartitioned table for a staged swap")
     for attempt in range(1, attempts + 1):
         try:
-            return _stage_and_swap(spark, table, selection, layout)
+            return _stage_and_swap(spark, table, selection, layout, added)
         except ConcurrentChangeError:
             if attempt == attempts:
                 raise
@@ -302,12 +315,17 @@ def _copy_description(spark: SparkSession, table: str, copy: str) -> None:
         k: v for k, v in _properties(spark, table).items() if not k.startswith(own) and k not in ("comment", "owner")})
 
 
-def _stage_and_swap(spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout) -> int:
+def _stage_and_swap(
+    spark: SparkSession, table: str, selection: DaySelection, layout: TableLayout, added: DataFrame | None = None
+) -> int:
     source = spark.table(table)
     n_in, n_matched = selection.count_matched(source)
     tag = uuid.uuid4().hex[:10]
     staged, retired = f"{table}__staged_{tag}", f"{table}__retired_{tag}"
-    writer = selection.survivors(source).write.format(layout.provider).mode("errorifexists")
+    kept, n_added = selection.survivors(source), 0
+    if added is not None:
+        kept, n_added = kept.unionByName(added, allowMissingColumns=True).select(*source.columns), added.count()
+    writer = kept.write.format(layout.provider).mode("errorifexists")
     if layout.num_buckets:
         writer = writer.bucketBy(layout.num_buckets, *layout.bucket_cols)
         if layout.sort_cols:
@@ -318,10 +336,10 @@ def _stage_and_swap(spark: SparkSession, table: str, selection: DaySelection, la
     n_staged = spark.table(staged).count()
     spark.catalog.refreshTable(table)
     n_now = spark.table(table).count()
-    if n_staged != n_in - n_matched or n_now != n_in:
+    if n_staged != n_in - n_matched + n_added or n_now != n_in:
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(staged)}")
         raise ConcurrentChangeError(
-            f"staged copy of {table} has {n_staged} rows, expected {n_in} - {n_matched}, and the table "
+            f"staged copy of {table} has {n_staged} rows, expected {n_in} - {n_matched} + {n_added}, and the table "
             f"now has {n_now} rows (was {n_in}); table left unchanged"
         )
     _mark(spark, table, table, tag, "retired")
@@ -414,7 +432,7 @@ def _rewrite_partitions(
             staged.hint("rebalance", *cols).write.insertInto(table, overwrite=True)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _drop_specs(spark, table, emptied)
+    drop_partitions(spark, table, emptied)
     spark.sql(f"DROP TABLE {quote_table(stage)}")
     return emptied
 
