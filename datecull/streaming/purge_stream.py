@@ -83,6 +83,15 @@ def stream_purge_filter(
     ).awaitTermination()
 
 
+def _newest_epoch(spark: SparkSession, sink_dir: str) -> int:
+    """The largest epoch with stored counts, or -1."""
+    try:
+        newest = spark.read.parquet(sink_dir).agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if newest is None else int(newest)
+
+
 def stream_purge_report(
     spark: SparkSession,
     source_dir: str,
@@ -96,7 +105,10 @@ def stream_purge_report(
     time_zone: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Update the per-day counts of purged rows with every file now in ``source_dir``."""
+    """Update the per-day counts of purged rows with every file now in ``source_dir``.
+
+    With a new ``checkpoint_dir`` the counts start afresh and replace the earlier ones.
+    """
     selection = RangeSelection(date_col, DayRange.of(start, end), match, time_zone)
     stream = _source(spark, source_dir, schema, files_per_batch)
     m = selection.matcher(stream, match)
@@ -106,9 +118,10 @@ def stream_purge_report(
         .agg(F.count(F.lit(1)).alias("rows_matched"))
     )
     base = sink_dir.rstrip("/")
+    first = _newest_epoch(spark, base) + 1  # a new checkpoint numbers its batches from 0 again
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{base}/epoch={epoch_id:012d}")
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{base}/epoch={first + epoch_id:012d}")
 
     query = (
         counts.writeStream.outputMode("complete")

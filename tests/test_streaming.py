@@ -41,6 +41,10 @@ def test_report_survives_restart(spark):
     stream_purge_report(spark, source, first.schema, "date_time", "2016-07-11", "2017-05-01", sink, ckpt)
     got = {str(r["day"]): r["rows_matched"] for r in read_stream_report(spark, sink).collect()}
     assert got == {"2016-07-11": 1, "2016-09-01": 2}
+    fresh, smaller = new_work_dir(spark, "ckpt"), new_work_dir(spark, "src")
+    first.write.parquet(smaller)
+    stream_purge_report(spark, smaller, first.schema, "date_time", "2016-07-11", "2017-05-01", sink, fresh)
+    assert [(str(r[0]), r[1]) for r in read_stream_report(spark, sink).collect()] == [("2016-07-11", 1)]
 
 
 def test_running_filter_picks_up_new_files(spark):
