@@ -3,8 +3,9 @@
 Jobs that must cut lineage or stage data write under the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).
 When that is unset, a local session uses its warehouse folder; on a cluster
-that may be a disk of the driver alone, so the setting is required there.  Every call returns a new, unique sub-folder, so runs never
-collide and nothing is ever cleared.
+that may be a disk of the driver alone, so the setting is required there.
+Every call returns a new, unique sub-folder, so runs never collide and nothing
+is ever cleared.
 """
 
 from __future__ import annotations
