@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 #: Documents in a group; see :func:`pack`.
 GROUP_DOCUMENTS = 10_000
 #: Words remembered by each worker process; forgotten all at once beyond that.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 600_000
 #: White space as the tokenizer's split pattern knows it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Letters and the characters that end a run of them in any version of Unicode.
