@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
+    """The tokens of every document and their place in the training sequences."""
     return packing.pack_documents(docs, corpus_jobs.tokenizer_file(corpus_jobs.PACKING_TOKENIZER))
 
 

@@ -20,12 +20,16 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 #: Documents in a group; see :func:`pack`.
 GROUP_DOCUMENTS = 10_000
+#: Bytes of text in a group; this keeps groups of long documents small.
+GROUP_BYTES = 64 << 20
 #: Words remembered by each worker process; forgotten all at once beyond that.
 REMEMBERED_WORDS = 600_000
 #: White space as the tokenizer's split pattern knows it.
@@ -218,27 +222,32 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 1024, length_col: str =
     if taken:
         raise ValueError(f"columns to be added exist already: {sorted(taken)}")
 
-    def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        order = [c for c in key_cols if c in rows]
-        rows = rows.sort_values(order, kind="stable")  # reruns then pack alike
-        bins, offsets = pack_lengths(rows[length_col].fillna(0).to_numpy("int64"), capacity)
-        return rows.drop(columns="packing_group").assign(sequence_id=(int(group[0]) << 32) + bins, offset=offsets)
+    names = {c.lower() for c in key_cols}
+
+    def place(group: tuple, rows: pa.Table) -> pa.Table:
+        keys = [(c, "ascending") for c in rows.column_names if c.lower() in names]
+        order = pc.sort_indices(rows, keys).to_numpy()  # reruns then pack alike
+        lengths = pc.fill_null(rows[length_col], 0).to_numpy().astype("int64")
+        places = np.empty((2, len(order)), "int64")
+        places[:, order] = pack_lengths(lengths[order], capacity)
+        return rows.drop_columns("packing_group").append_column(
+            "sequence_id", pa.array((group[0].as_py() << 32) + places[0])).append_column("offset", pa.array(places[1]))
 
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(*key_cols), F.lit(groups)).cast(IntegerType()))
-    return dealt.groupBy("packing_group").applyInPandas(place, schema)
+    return dealt.groupBy("packing_group").applyInArrow(place, schema)
 
 
-def group_count(docs: DataFrame) -> int:
-    """Groups for :func:`pack`, so that each has about GROUP_DOCUMENTS documents."""
-    return docs.count() // GROUP_DOCUMENTS + 1
+def group_count(docs: DataFrame, text_col: str = "text") -> int:
+    """Groups for :func:`pack`, so that each has about GROUP_DOCUMENTS documents, or GROUP_BYTES if that is less."""
+    n, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_col))).first()
+    return max(n // GROUP_DOCUMENTS, (size or 0) // GROUP_BYTES) + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) -> DataFrame:
-    """Where every piece of every document goes, with a CRC-32 of its token ids.
+    """The tokens of every document, in pieces, and where each piece goes.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Returns ``doc_id, piece, start, length, ids, sequence_id, offset``.  The ``ids`` of a
+    sequence, joined in order of ``offset``, are its training tokens (see :func:`token_pieces`).
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(narrow, group_count(docs), capacity)
+    return pack(token_pieces(docs, tokenizer_path, capacity), group_count(docs), capacity)

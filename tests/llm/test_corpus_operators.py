@@ -117,9 +117,18 @@ def test_packed_documents_restore_the_tokens(spark):
     assert len(packed) == len(pieces)
     for _, own in packed.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == (own["length"].cumsum() - own["length"]).tolist() and own["length"].sum() <= 1024
+    for doc_id, own in packed.sort_values("piece").groupby("doc_id"):
+        ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
+        assert ids == library.encode(texts[doc_id] or "", add_special_tokens=False).ids + [2]
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_groups_of_long_documents_are_small(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 1000)
+    docs = spark.createDataFrame([(1, "x" * 2500), (2, None)], "doc_id long, text string")
+    assert packing.group_count(docs) == 3 and packing.group_count(docs.limit(0)) == 1
+
+
 def brute_targets(sizes, weights=(5, 2, 1)):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
