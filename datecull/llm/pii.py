@@ -68,6 +68,27 @@ def _valid_iban(text: Column) -> Column:
     return F.length(compact).between(15, 34) & (value == 1)
 
 
+#: Length of the bank account numbers of each country that has fixed one.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Numbers of the length that their country fixed, so that words after them stay out; of any length for other codes."""
+    fixed = []
+    for length, countries in IBAN_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        fixed.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{last}")
+    known = f"(?:{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[0-9]{{2}}"
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?(?!\b{known})[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"(?<![A-Za-z0-9])(?:{'|'.join([*fixed, other])})(?![A-Za-z0-9])"
+
+
 #: Patterns that start inside a run of their own characters start at its beginning or
 #: where the last match ended (``\G``), and their runs are possessive.
 KINDS = (
@@ -80,8 +101,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _valid_phone, 0.7, "phone|tel|call|mobile|fax"),
 )
 EXTRA_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", _valid_iban, 0.9, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", _valid_iban, 0.9,
+         "iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]{3}-[0-9]{2}-[0-9]{4}",
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "ssn|social security"),
 )
