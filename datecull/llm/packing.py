@@ -147,12 +147,25 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _first_taken(own: np.ndarray, size: np.ndarray, taken: np.ndarray) -> np.ndarray | None:
+    """The first item, or else pair of items, whose tokens sum up to a number that is ``taken``; ``own`` is in order of size."""
+    single = np.flatnonzero(taken[size])
+    if len(single):
+        return own[single[:1]]
+    # More than two items of one size make no new pairs.
+    some = np.flatnonzero(np.concatenate([[True] * min(2, len(size)), size[2:] != size[:-2]]))
+    a, b = np.triu_indices(len(some), 1)
+    pair = np.flatnonzero(taken[size[some[a]] + size[some[b]]])
+    return own[some[[a[pair[0]], b[pair[0]]]]] if len(pair) else None
+
+
 def _empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Exchange items between underfull bins until as few bins as possible hold any.
 
-    The emptiest bins give: an item moves to another bin, or one or two items change
-    places with a shorter one.  Every step increases the sum of squared fills, so the
-    search ends.  It stops early at a count that no packing can go below.
+    The emptiest bins give: an item or a pair of items moves to another bin, or changes
+    places with one shorter item.  A bin is left only when none of its items and pairs
+    can go.  Every step increases the sum of squared fills, so the search ends.  It stops
+    early at a count that no packing can go below.
     """
     fill = np.array([lengths[b].sum() for b in bins], dtype="int64")
     least = max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
@@ -167,33 +180,37 @@ def _empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> li
     while improved and excess > 0:
         improved = False
         for giver in loose[np.argsort(fill[loose], kind="stable")]:
-            stuck = False
-            while fill[giver] and not stuck and excess > 0:
-                stuck = True
+            while fill[giver] and excess > 0:
                 own = np.flatnonzero(where == giver)
                 own = own[np.argsort(-size[own], kind="stable")]
                 room = capacity - fill
                 others = loose[(loose != giver) & (fill[loose] > 0)]
-                for give in [own[i:i + 1] for i in range(len(own))] + [own[i:i + 2] for i in range(len(own) - 1)]:
-                    n = int(size[give].sum())
-                    fitting = others[(room[others] >= n) & (fill[others] + n > fill[giver])]
-                    if len(fitting):
-                        to, back = fitting[np.argmin(room[fitting])], None
-                    else:
-                        gain = n - size
-                        good = (where != giver) & (gain > 0) & (gain <= room[where]) & (fill[where] + gain > fill[giver])
-                        if not good.any():
-                            continue
-                        back = int(np.argmax(np.where(good, gain, -1)))
-                        to = where[back]
-                        n -= int(size[back])
-                        where[back] = giver
-                    where[give] = to
-                    fill[to] += n
-                    fill[giver] -= n
-                    improved, stuck = True, False
-                    excess -= fill[giver] == 0
+                away = where != giver
+                least_gain = np.maximum(fill[giver] - fill, 0) + 1
+                # Which numbers of tokens some bin takes, as they are or for a shorter item.
+                low = np.concatenate([np.maximum(fill[giver] - fill[others] + 1, 0), (size + least_gain[where])[away]])
+                high = np.concatenate([room[others], (size + room[where])[away]])
+                low, high = low[low <= high], high[low <= high]
+                taken = np.cumsum(np.bincount(low, minlength=capacity + 2) - np.bincount(high + 1, minlength=capacity + 2)) > 0
+                give = _first_taken(own, size[own], taken)
+                if give is None:
                     break
+                n = int(size[give].sum())
+                fitting = others[(room[others] >= n) & (fill[others] + n > fill[giver])]
+                if len(fitting):
+                    to = fitting[np.argmin(room[fitting])]
+                else:
+                    gain = n - size
+                    good = away & (gain >= least_gain[where]) & (gain <= room[where])
+                    back = int(np.argmax(np.where(good, gain, -1)))
+                    to = where[back]
+                    n -= int(size[back])
+                    where[back] = giver
+                where[give] = to
+                fill[to] += n
+                fill[giver] -= n
+                improved = True
+                excess -= fill[giver] == 0
     moved: dict[int, list[int]] = {int(b): [] for b in loose}
     for item, at in zip(items.tolist(), where.tolist()):
         moved[at].append(item)

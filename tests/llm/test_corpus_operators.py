@@ -100,6 +100,13 @@ def test_exchanges_empty_a_bin():
     assert all(lengths[b].sum() <= 10 for b in bins)
 
 
+def test_exchanges_try_all_pairs_of_a_bin():
+    lengths = np.array([20, 33, 24, 33, 28, 21, 25, 15])
+    bins = packing._empty_bins([[0, 1, 3], [2, 4, 5, 6], [7]], lengths, 100)
+    assert len(bins) == 2 and sorted(i for b in bins for i in b) == list(range(8))
+    assert all(lengths[b].sum() <= 100 for b in bins)
+
+
 def test_packed_documents_restore_the_tokens(spark):
     from tokenizers import Tokenizer
 
