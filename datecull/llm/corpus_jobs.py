@@ -39,8 +39,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens, with a CRC-32 of its token ids."""
-    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    docs = _table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    # Only the checksums travel on to the packing, not the ids.
+    return packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), packing.group_count(docs))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
