@@ -13,10 +13,13 @@ empty result.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -32,61 +35,67 @@ GROUP_DOCUMENTS = 10_000
 GROUP_BYTES = 64 << 20
 #: Words remembered by each worker process; forgotten all at once beyond that.
 REMEMBERED_WORDS = 600_000
+#: How byte-level BPE tokenizers split a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space as the tokenizer's split pattern knows it.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Letters and the characters that end a run of them in any version of Unicode.
 LETTERS, AFTER_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", r"!-@\[-`{-~"
 
 
+def _bytes_of_tokens(vocab: dict[str, int], special: set[str]) -> dict[bytes, int]:
+    """The vocabulary by bytes.  The file writes printable bytes as themselves and the others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(printable))
+    table = dict(zip(map(chr, [*printable, *range(0x100, 0x100 + len(others))]), [*printable, *others]))
+    return {bytes(map(table.__getitem__, token)): i for token, i in vocab.items() if token not in special}
+
+
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer file, remembering the ids of each word.
 
     The tokenizer never joins text across the end of a run of letters, or across the
     start of white space that follows other characters, so the parts between are
-    encoded apart.  Words not seen before are encoded together, one to a line.
+    encoded apart.  If the file's merges stand in order of their ids, ranks say all about
+    them, and new words go through a merger that needs nothing else and is much faster.
     """
 
     def __init__(self, path: str) -> None:
         # Spark runs a task on each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words = re.compile(
             f"[{WHITE}]?[{LETTERS}]+(?=[{AFTER_LETTERS}{WHITE}]|\\Z)|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        #: Words whose white space would mix with the line break in front of them.
-        self.mixes = re.compile(f"[{WHITE}](?:[{WHITE}]|\\Z{f'|.*(?:{special})' if special else ''})", re.DOTALL).match
-        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype="int64")
-        for token, i in self.tokenizer.get_vocab().items():
-            self.n_bytes[i] = len(token)  # one character stands for each byte
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.has_special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+        vocab = self.tokenizer.get_vocab()
+        with open(path, encoding="utf-8") as file:
+            merges = json.load(file)["model"]["merges"]
+        made = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+        self.merge = None
+        if made == sorted(made):
+            self.merge = tiktoken.Encoding(
+                os.path.basename(path), pat_str=SPLIT, mergeable_ranks=_bytes_of_tokens(vocab, special),
+                special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def _learn(self, words: set[str]) -> None:
-        lines = []
-        for word in words:
-            if self.mixes(word):
-                self.known[word] = self._ids(word).tobytes()
-            else:
-                lines.append(word)
-        ids = self._ids("\n".join(lines))
-        ends = np.cumsum([len(word.encode()) + 1 for word in lines])
-        after = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends - 1, side="left") + 1
-        data, begin = ids.tobytes(), 0
-        for word, end in zip(lines, (4 * after).tolist()):
-            self.known[word] = data[begin:end]
-            begin = end + 4  # past the line break
+    def _ids(self, word: str) -> bytes:
+        if self.merge is None or self.has_special(word):
+            ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        else:
+            ids = self.merge(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
         words, known = self.words.findall(text), self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        if new := set(words).difference(known):
-            self._learn(new)
+        for word in set(filterfalse(known.__contains__, words)):
+            known[word] = self._ids(word)
         return b"".join(map(known.__getitem__, words))
 
 
