@@ -1,4 +1,5 @@
-"""The corpus operators applied to a folder of tables: ``documents``, ``embeddings`` and ``conversations``.
+"""The corpus operators applied to a folder of tables: ``documents``, ``benchmark``, ``embeddings`` and
+``conversations``.
 
 Each job takes the session and the folder and returns one row for each document, piece,
 hit or turn.  Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
@@ -11,11 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datecull.llm import chat, licenses, mixing, packing, pii, quality, simhash, tokens, topk
+from datecull.llm import chat, lexical, licenses, mixing, packing, pieces, pii, quality, simhash, tokens, topk
 from datecull.llm.text import let
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
-COUNTING_TOKENIZER = "piece_bpe_32k.model"
+COUNTING_TOKENIZER = PIECE_TOKENIZER = "piece_bpe_32k.model"
 MOST_TOKENS = 4096
 
 
@@ -101,3 +102,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The rendered turns of all conversations that are no beginning of a longer one."""
     return chat.render_maximal(_table(spark, folder, "conversations"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document with begin and end, and digests of the ids and of the text decoded from them."""
+    model = tokenizer_file(PIECE_TOKENIZER)
+    encoded = _table(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return lexical.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

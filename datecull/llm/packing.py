@@ -17,9 +17,8 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -51,6 +50,18 @@ def _bytes_of_tokens(vocab: dict[str, int], special: set[str]) -> dict[bytes, in
     return {bytes(map(table.__getitem__, token)): i for token, i in vocab.items() if token not in special}
 
 
+class _Known(dict):
+    """The ids of words; those of a new word are made on the first look."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.make(word)
+        return ids
+
+
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer file, remembering the ids of each word.
 
@@ -80,7 +91,7 @@ class ByteLevelEncoder:
             self.merge = tiktoken.Encoding(
                 os.path.basename(path), pat_str=SPLIT, mergeable_ranks=_bytes_of_tokens(vocab, special),
                 special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._ids)
 
     def _ids(self, word: str) -> bytes:
         if self.merge is None or self.has_special(word):
@@ -94,8 +105,6 @@ class ByteLevelEncoder:
         words, known = self.words.findall(text), self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in set(filterfalse(known.__contains__, words)):
-            known[word] = self._ids(word)
         return b"".join(map(known.__getitem__, words))
 
 
