@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from datecull.functions.dates import DayMatcher, predicate_text
 from datecull.functions.bounds import DayRange
-from datecull.operators.joins import broadcast_if_bounded, day_set_stats
+from datecull.operators.joins import broadcast_if_bounded, broadcast_if_small, day_set_stats
 
 STARTED, DELETED, FAILED, FINISHED = "started", "deleted", "failed", "finished"
 # Predicate prefix that marks a whole-day deletion in the trail.
@@ -166,6 +166,35 @@ def purged_day_coverage(audit: DataFrame) -> DataFrame:
     )
 
 
+def _deletion_times(audit: DataFrame, table_name: str, date_col: str) -> DataFrame:
+    """When each day of a table was first deleted: as a whole, and by an exact match."""
+    return (
+        audit.where((F.col("table_name") == table_name) & _is(DELETED) & F.col("day").isNotNull())
+        .groupBy(F.col("day").alias("__del_day"))
+        .agg(
+            F.min(F.when(F.col("predicate").startswith(WHOLE_DAY_PREFIX), F.col("logged_at"))).alias("__whole_at"),
+            F.min(F.when(F.col("predicate") == predicate_text(date_col, F.col("day"), "exact"), F.col("logged_at")))
+            .alias("__exact_at"),
+        )
+    )
+
+
+def mark_late_rows(
+    rows: DataFrame, audit: DataFrame, table_name: str, late_col: str, date_col: str = "date_time",
+    arrival_col: str = "logged_at", arrival_zone: str = "UTC",
+) -> DataFrame:
+    """``rows`` with a boolean ``late_col``: whether a deletion that covers the row was logged before it arrived.
+
+    The same rule as :func:`late_rows_after_purge`, for callers that need the other rows too.
+    """
+    m = DayMatcher.for_column(rows, date_col, "day")
+    deletions = broadcast_if_small(_deletion_times(audit, table_name, date_col))
+    exact_at = F.when(m.exact_key().isNotNull(), F.col("__exact_at"))
+    late = _as_instant(rows, arrival_col, arrival_zone) > F.least(F.col("__whole_at"), exact_at)
+    joined = rows.join(deletions, m.day_key() == deletions["__del_day"], "left")
+    return joined.select(*[rows[c] for c in rows.columns], F.coalesce(late, F.lit(False)).alias(late_col))
+
+
 def late_rows_after_purge(
     rows: DataFrame,
     audit: DataFrame,
@@ -187,15 +216,7 @@ def late_rows_after_purge(
     time zone is read as wall-clock time in ``arrival_zone``.
     """
     m = DayMatcher.for_column(rows, date_col, "day")
-    deletions = (
-        audit.where((F.col("table_name") == table_name) & _is(DELETED) & F.col("day").isNotNull())
-        .groupBy(F.col("day").alias("__del_day"))
-        .agg(
-            F.min(F.when(F.col("predicate").startswith(WHOLE_DAY_PREFIX), F.col("logged_at"))).alias("__whole_at"),
-            F.min(F.when(F.col("predicate") == predicate_text(date_col, F.col("day"), "exact"), F.col("logged_at")))
-            .alias("__exact_at"),
-        )
-    )
+    deletions = _deletion_times(audit, table_name, date_col)
     n_days, first, last = day_set_stats(deletions, "__del_day")
     deletions = broadcast_if_bounded(deletions, n_days)
     if first is None:

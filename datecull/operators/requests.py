@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from datecull.functions.dates import iso_day
@@ -70,3 +70,21 @@ def validate_requests(requests: DataFrame, tables: Mapping[str, str] = PLAY_TABL
         if_valid(F.col("__mode")).alias("mode"),
         if_valid(F.greatest(F.datediff("__end", "__start"), F.lit(0))).cast("int").alias("n_days"),
     )
+
+
+def merge_requests(requests: DataFrame, tables: Mapping[str, str] = PLAY_TABLES) -> DataFrame:
+    """The fewest day ranges that cover all valid requests, for each table and match mode.
+
+    A sweep over the ranges in order of their starts: a range that begins after all
+    earlier ones have ended opens a new run, any other joins the run before it.  A request
+    is one row however many days it covers.  Returns ``target_table, mode, start_date,
+    end_date, request_ids``; requests that are invalid or cover no day take no part.
+    """
+    valid = validate_requests(requests, tables).where("valid AND start_date < end_date")
+    by_start = Window.partitionBy("target_table", "mode").orderBy("start_date", "end_date", "request_id")
+    reached = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (reached.isNull() | (F.col("start_date") > reached)).cast("int")
+    runs = valid.withColumn("opens", opens).withColumn("run", F.sum("opens").over(by_start))
+    return runs.groupBy("target_table", "mode", "run").agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+        F.sort_array(F.collect_list("request_id")).alias("request_ids")).drop("run")

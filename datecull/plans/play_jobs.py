@@ -25,7 +25,9 @@ from datecull.operators import audit as audit_ops
 from datecull.operators import purge as purge_ops
 from datecull.operators import reports
 from datecull.operators.checks import purge_wipeout
-from datecull.operators.requests import PLAY_TABLES, validate_requests
+from datecull.operators.requests import PLAY_TABLES, merge_requests, validate_requests
+from datecull.operators.sessions import purge_sessions
+from datecull.operators.suspects import suspect_days
 from datecull.sources.tables import scan_table
 
 START = DEFAULT_RANGE.start.isoformat()
@@ -569,3 +571,69 @@ def album_wipeout(spark: SparkSession, folder: str, start: str = START, end: str
     """Users and albums whose entire history a purge of the album rollup would erase."""
     albums = read_table(spark, folder, "album_play_day")
     return purge_wipeout(albums, "date_time", start, end, {"user": "user_id", "album": "album_id"})
+
+
+PLAYS_SESSION_SURVIVORS_SQL = """
+WITH o AS (
+  SELECT *, date_time IS NULL AS undated,
+    CASE WHEN date_time <= lag(date_time) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM plays WINDOW w AS (PARTITION BY user_id, date_time IS NULL ORDER BY date_time)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id, undated ORDER BY date_time) AS session FROM o),
+r AS (
+  SELECT *, bool_and(coalesce(date_time >= TIMESTAMP '2016-07-11' AND date_time < TIMESTAMP '2017-05-01', false))
+    OVER (PARTITION BY user_id, undated, session) AS gone FROM s)
+SELECT play_id, user_id, album_id, track_id, date_time, logged_at, secs, client, tags FROM r WHERE NOT gone
+"""
+
+
+def plays_purge_sessions(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """Play events left after a purge of ``[start, end)`` that takes only whole listening sessions."""
+    return purge_sessions(read_table(spark, folder, "plays"), "user_id", "date_time", start, end)
+
+
+MERGED_REQUESTS_SQL = f"""
+WITH checked AS ({VALIDATE_REQUESTS_SQL}),
+v AS (SELECT * FROM checked WHERE valid AND start_date < end_date),
+o AS (
+  SELECT *, CASE WHEN start_date <= max(end_date) OVER (
+      PARTITION BY target_table, mode ORDER BY start_date, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    THEN 0 ELSE 1 END AS opens FROM v),
+r AS (SELECT *, sum(opens) OVER (PARTITION BY target_table, mode ORDER BY start_date, request_id) AS run FROM o)
+SELECT target_table, mode, min(start_date) AS start_date, max(end_date) AS end_date,
+  list(request_id ORDER BY request_id) AS request_ids
+FROM r GROUP BY target_table, mode, run
+"""
+
+
+def merged_purge_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest day ranges that all valid purge requests add up to, with the requests behind each."""
+    return merge_requests(read_table(spark, folder, "purge_requests")).select(
+        "target_table", "mode", "start_date", "end_date", "request_ids")
+
+
+ALBUM_SUSPECT_DAYS_SQL = """
+WITH n AS (SELECT date_time AS day, count(*) AS rows FROM album_play_day WHERE date_time IS NOT NULL GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(DATE '2016-07-11', DATE '2017-04-30', INTERVAL 1 DAY)) AS DATE) AS day),
+u AS (
+  SELECT d.day, median(coalesce(n.rows, 0)) AS usual_rows
+  FROM d CROSS JOIN (VALUES (-28), (-21), (-14), (-7), (7), (14), (21), (28)) w(shift)
+  LEFT JOIN n ON n.day = d.day + w.shift GROUP BY d.day),
+t AS (
+  SELECT day, sum(c) FILTER (c > 1) AS repeated
+  FROM (SELECT date_time AS day, count(*) AS c FROM album_play_day GROUP BY date_time, user_id, album_id) GROUP BY day),
+f AS (
+  SELECT d.day, coalesce(n.rows, 0) AS rows, u.usual_rows,
+    CASE WHEN d.day IN (SELECT day FROM purge_audit WHERE status = 'deleted' AND table_name = 'album_play_day') THEN 'purged'
+         WHEN n.rows IS NULL THEN 'missing'
+         WHEN 2 * t.repeated >= n.rows THEN 'doubled'
+         WHEN n.rows > 3 * u.usual_rows THEN 'heavy'
+         WHEN 3 * n.rows < u.usual_rows THEN 'light' END AS finding
+  FROM d LEFT JOIN n USING (day) LEFT JOIN t USING (day) JOIN u USING (day))
+SELECT * FROM f WHERE finding IS NOT NULL
+"""
+
+
+def album_suspect_days(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """Days of the album rollup to look at before they are purged or rebuilt."""
+    purged = audit_ops.purged_day_coverage(read_table(spark, folder, "purge_audit")).where("table_name = 'album_play_day'")
+    return suspect_days(read_table(spark, folder, "album_play_day"), "date_time", start, end, ("user_id", "album_id"), purged)

@@ -287,7 +287,7 @@ def staged_swap(
 
     If staging fails the original is untouched.  A swap interrupted between
     its steps is repaired by :func:`recover_staged_swap`, which runs first.
-    Returns the rows removed.  A copy invalidated by concurrent writes is
+    Returns the rows removed; without any, nothing is written.  A copy invalidated by concurrent writes is
     dropped and staged again, up to ``attempts`` times in all.  Writers must
     pause for the two renames, which are not one atomic step.
     """
@@ -320,6 +320,8 @@ def _stage_and_swap(
 ) -> int:
     source = spark.table(table)
     n_in, n_matched = selection.count_matched(source)
+    if not n_matched and added is None:
+        return 0
     tag = uuid.uuid4().hex[:10]
     staged, retired = f"{table}__staged_{tag}", f"{table}__retired_{tag}"
     kept, n_added = selection.survivors(source), 0

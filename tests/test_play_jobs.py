@@ -36,6 +36,9 @@ PAIRS = [
     (J.album_day_scalars, J.ALBUM_DAY_SCALARS_SQL),
     (J.audit_predicate_drift, J.AUDIT_PREDICATE_DRIFT_SQL),
     (J.late_album_loads_after_purge, J.LATE_ALBUM_LOADS_SQL),
+    (J.plays_purge_sessions, J.PLAYS_SESSION_SURVIVORS_SQL),
+    (J.merged_purge_requests, J.MERGED_REQUESTS_SQL),
+    (J.album_suspect_days, J.ALBUM_SUSPECT_DAYS_SQL),
 ]
 
 

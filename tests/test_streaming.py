@@ -61,3 +61,35 @@ def test_running_filter_picks_up_new_files(spark):
     finally:
         query.stop()
     assert sorted(r["play_id"] for r in spark.read.parquet(sink).collect()) == [1, 1, 3, 3, 4]
+
+
+def test_guard_follows_the_growing_trail(spark):
+    from datecull.streaming.purge_guard import read_guarded, start_purge_guard
+
+    def plays(*rows):
+        return spark.createDataFrame(rows, "play_id bigint, date_time timestamp_ntz, logged_at timestamp, tags array<string>")
+
+    def log(day, predicate, logged_at):
+        spark.createDataFrame([("r", "plays", day, predicate, 1, "deleted", logged_at)] * 2,
+                              "run_id string, table_name string, day date, predicate string, rows_matched bigint, "
+                              "status string, logged_at timestamp").write.mode("append").parquet(trail)
+
+    source, trail, sink, held, ckpt = (new_work_dir(spark, x) for x in ("src", "trail", "sink", "held", "ckpt"))
+    noon, midnight = datetime(2016, 7, 11, 12), datetime(2016, 7, 11)
+    first = plays((1, noon, datetime(2017, 1, 1), ["a"]), (2, midnight, datetime(2017, 1, 1), None), (3, None, datetime(2017, 1, 1), []))
+    schema = first.schema
+
+    def run():
+        start_purge_guard(spark, source, schema, "plays", trail, sink, held, ckpt).awaitTermination()
+        return [sorted(r.play_id for r in read_guarded(spark, f, schema).collect()) for f in (sink, held)]
+
+    assert read_guarded(spark, sink, schema).count() == 0
+    first.write.mode("append").parquet(source)
+    assert run() == [[1, 2, 3], []]
+    log(midnight.date(), "date_time = '2016-07-11'", datetime(2017, 2, 1))
+    plays((4, noon, datetime(2017, 2, 2), ["a"]), (5, midnight, datetime(2017, 2, 2), None), (5, midnight, datetime(2017, 2, 2), None),
+          (6, midnight, datetime(2017, 2, 1), None)).write.mode("append").parquet(source)
+    assert run() == [[1, 2, 3, 4, 6], [5, 5]]
+    log(midnight.date(), "CAST(date_time AS DATE) = '2016-07-11'", datetime(2017, 3, 1))
+    plays((7, noon, datetime(2017, 3, 2), ["a"]), (8, None, datetime(2017, 3, 2), None)).write.mode("append").parquet(source)
+    assert run() == [[1, 2, 3, 4, 6, 8], [5, 5, 7]] == run()
