@@ -21,17 +21,18 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     Each round hangs the larger neighbours of every node, then the smaller ones, onto
     its smallest neighbour.  The number of rounds grows with the logarithm of the
     longest path.  Links stay in tables: the most that reaches the driver is a count and
-    a checksum.  A node with very many links is only ever aggregated or joined to one
-    row, which Spark can split.
+    a checksum.  A node with very many links is aggregated before the shuffle, or joined to
+    one row.  Both sides of such a join are stored first: Spark splits a skewed key only if
+    nothing but a shuffle lies below the join.
     """
     edges = _stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        edges = edges.select(F.col("v").alias("u"), F.col("u").alias("w")).join(least, "u").select(
-            F.col("w").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        least = _stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
+        edges = _stored(edges.select(F.col("v").alias("u"), F.col("u").alias("w")).join(least, "u").select(
+            F.col("w").alias("u"), F.col("m").alias("v")).distinct())
+        least = _stored(edges.groupBy("u").agg(F.min("v").alias("m")))
         edges = _stored(edges.join(least, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.*").where("u <> v").distinct())

@@ -28,7 +28,7 @@ from datecull.llm.components import _stored
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Postings in a shard, on average, and queries that are answered together.
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 1_000_000
 QUERY_BLOCK = 8192
 #: Postings of each list in the first read; every further read is four times as long.
 FIRST_READ = 256

@@ -39,12 +39,20 @@ MORE_PHRASES = {
     "creative commons": "cc",
     "cc by nc": "cc-by-nc",
     "public domain": "public-domain",
+    # How the texts of licences begin that don't give their name.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 TAG = "spdx license identifier"
 #: Labels that permit use, and those that forbid it, for the verdict on a document.
-PERMISSIVE = frozenset({"mit", "apache", "bsd", "cc-by", "public-domain", "isc", "cc0", "unlicense", "zlib"})
+PERMISSIVE = frozenset({"mit", "apache", "bsd", "cc-by", "public-domain", "isc", "cc0", "0bsd", "unlicense", "zlib"})
 RESTRICTED = frozenset({"reserved", "cc-by-nc", "gpl", "agpl", "lgpl", "mpl"})
 
+#: Identifiers whose digits belong to the name, with their labels.
+WHOLE_NAMES = {"cc0-1.0": "cc0", "cc0": "cc0", "0bsd": "0bsd"}
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\n]*)")
@@ -54,6 +62,8 @@ BINDS = {"or": 1, "and": 2, "with": 3}
 
 def label_of(identifier: str) -> str:
     """The family of a licence identifier, such as ``gpl`` for ``gpl-3.0-only``."""
+    if identifier in WHOLE_NAMES:
+        return WHOLE_NAMES[identifier]
     return re.sub(r"-?v?[0-9][0-9.]*.*$", "", identifier).rstrip("+") or identifier
 
 
@@ -104,6 +114,16 @@ def evaluate(expression: str, permissive: frozenset[str] = PERMISSIVE) -> tuple[
     return labels, values[0]
 
 
+def _up_to_closing(expression: str) -> str:
+    """The part before a bracket that closes what was opened in front of the tag."""
+    depth = 0
+    for i, c in enumerate(expression):
+        depth += (c == "(") - (c == ")")
+        if depth < 0:
+            return expression[:i]
+    return expression
+
+
 class Notices(NamedTuple):
     """What a text says about its licence; word positions start at 0."""
 
@@ -148,7 +168,7 @@ def scan(text: str | None) -> Notices:
             labels.add(MORE_PHRASES[phrase])
     verdicts = []
     for match in TAGGED.finditer(lowered) if tagged else ():
-        more, permitted = evaluate(match[1])
+        more, permitted = evaluate(_up_to_closing(match[1]))
         labels |= more if permitted is not None else more | {"unclear"}
         verdicts.append(bool(permitted))
     labels |= base

@@ -158,8 +158,9 @@ def close_links(prints: DataFrame, radius: int = MAX_DISTANCE, blocks: int = BLO
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     placed = prints.select("fp", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])).alias("bucket"))
-    crowds = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
-        "bucket", F.ceil(F.col("n") / CHUNK).cast("long").alias("chunks"))
+    # Stored, like all sides that one key's many rows are joined to: Spark can then split that key.
+    crowds = _stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
+        "bucket", F.ceil(F.col("n") / CHUNK).cast("long").alias("chunks")))
     own = F.pmod(F.xxhash64("fp"), F.col("chunks"))
     cells = placed.join(crowds, "bucket").withColumn("own", own).select(
         "bucket", "fp", "own", "chunks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("other"))
@@ -178,10 +179,10 @@ def group_near_duplicates(
         F.col(id_col).alias("id"), "fingerprint"))
     prints = _stored(hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first_id")))
     found = components(close_links(prints.select("fp"), radius, blocks))
-    grouped = prints.join(found, prints["fp"] == found["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id")
+    grouped = _stored(prints.join(found, prints["fp"] == found["node"], "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component")))
+    smallest = _stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = _stored(grouped.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id"))
     return hashed.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
