@@ -65,7 +65,8 @@ def test_joins_of_hubs_are_split(spark, monkeypatch):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    assert all(split for _, split in written[:2]), written
+    # Each round joins twice; only the first join meets the hub's many links under one key.
+    assert all(split for _, split in written[::2]), written
 
 
 def test_close_fingerprints(spark, monkeypatch):
