@@ -25,6 +25,7 @@ from datecull.operators import audit as audit_ops
 from datecull.operators import purge as purge_ops
 from datecull.operators import reports
 from datecull.operators.checks import purge_wipeout
+from datecull.operators.impact import day_sketches, estimate_erased, request_impact
 from datecull.operators.requests import PLAY_TABLES, merge_requests, validate_requests
 from datecull.operators.sessions import purge_sessions
 from datecull.operators.suspects import suspect_days
@@ -637,3 +638,36 @@ def album_suspect_days(spark: SparkSession, folder: str, start=START, end=END) -
     """Days of the album rollup to look at before they are purged or rebuilt."""
     purged = audit_ops.purged_day_coverage(read_table(spark, folder, "purge_audit")).where("table_name = 'album_play_day'")
     return suspect_days(read_table(spark, folder, "album_play_day"), "date_time", start, end, ("user_id", "album_id"), purged)
+
+
+ALBUM_REQUEST_IMPACT_SQL = f"""
+WITH checked AS ({VALIDATE_REQUESTS_SQL}),
+r AS (SELECT * FROM checked WHERE valid AND target_table = 'album_play_day'),
+s AS (SELECT DISTINCT start_date, end_date FROM r),
+u AS (
+  SELECT s.start_date, s.end_date, user_id, count(*) FILTER (date_time >= s.start_date AND date_time < s.end_date) AS gone, count(*) AS n
+  FROM s CROSS JOIN album_play_day GROUP BY ALL),
+a AS (
+  SELECT s.start_date, s.end_date, album_id, count(*) FILTER (date_time >= s.start_date AND date_time < s.end_date) AS gone, count(*) AS n
+  FROM s CROSS JOIN album_play_day GROUP BY ALL),
+us AS (SELECT start_date, end_date, count(*) FILTER (gone > 0) AS t, count(*) FILTER (gone = n) AS e FROM u GROUP BY ALL),
+al AS (SELECT start_date, end_date, count(*) FILTER (gone > 0) AS t, count(*) FILTER (gone = n) AS e FROM a GROUP BY ALL)
+SELECT request_id, us.t AS users_touched, us.e AS users_erased, al.t AS albums_touched, al.e AS albums_erased
+FROM r JOIN us USING (start_date, end_date) JOIN al USING (start_date, end_date)
+"""
+
+ENTITIES = {"users": "user_id", "albums": "album_id"}
+
+
+def album_request_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users and albums each valid request on the album rollup would touch, and erase completely."""
+    requests = validate_requests(read_table(spark, folder, "purge_requests")).where("valid AND target_table = 'album_play_day'")
+    return request_impact(read_table(spark, folder, "album_play_day"), "date_time", requests, ENTITIES)
+
+
+def album_erasure_estimate(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
+    """About how many users and albums a purge of the album rollup would touch and erase, from sketches of its days."""
+    album = read_table(spark, folder, "album_play_day")
+    found = [estimate_erased(day_sketches(album, "date_time", column), start, end).select(F.lit(kind).alias("kind"), "*")
+             for kind, column in ENTITIES.items()]
+    return found[0].unionByName(found[1])

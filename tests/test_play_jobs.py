@@ -39,6 +39,7 @@ PAIRS = [
     (J.plays_purge_sessions, J.PLAYS_SESSION_SURVIVORS_SQL),
     (J.merged_purge_requests, J.MERGED_REQUESTS_SQL),
     (J.album_suspect_days, J.ALBUM_SUSPECT_DAYS_SQL),
+    (J.album_request_impact, J.ALBUM_REQUEST_IMPACT_SQL),
 ]
 
 
