@@ -8,7 +8,8 @@ tag, the expression that follows is parsed with its operators ``and``, ``or`` an
 
 Defined results for odd input: a null or empty text has no words, no places, no
 labels and score 0.  An expression that breaks off or doesn't parse adds the label
-``unclear`` and permits nothing.
+``unclear`` and permits nothing.  Texts of any length are scanned in one pass.  Repeated
+rows get the same result, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

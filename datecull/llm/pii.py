@@ -8,7 +8,8 @@ nearby that names them.
 
 Defined results for odd input: a null text is treated as empty by
 :func:`find_spans` (no spans) and stays null in :func:`redact`.  Patterns never
-backtrack over runs of text, so very long texts take time in proportion.
+backtrack over runs of text, so very long texts take time in proportion.  Repeated rows
+get the same result, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ adjacent pairs wait in a heap by rank; merging the lowest-rank pair joins two
 nodes of a linked list.  The count is the number of initial symbols minus the
 merges.  No token ids are produced.
 
-Defined results for odd input: null texts count as empty, with 0 tokens.
+Defined results for odd input: null texts count as empty, with 0 tokens.  Texts may be of any
+length.  Repeated rows get the same result, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

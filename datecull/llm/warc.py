@@ -11,7 +11,8 @@ searched alone.  Bodies are never read.
 
 Defined results for odd input: captures without URL or time resolve to nothing, with
 outcome ``no_response``.  A response at the very instant of the revisit isn't earlier.
-Among responses of one instant, the one with the largest record id counts.
+Among responses of one instant, the one with the largest record id counts.  Each repeated
+revisit is resolved by itself, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from datecull.llm import chat, components, mixing, packing, simhash, topk, warc
+from datecull.llm import chat, components, corpus_jobs, mixing, packing, simhash, topk, warc
 
 
 def groups_of(nodes, linked):
@@ -277,6 +277,41 @@ def test_revisits(spark):
     assert found[5].headers is None and found[5].payload_digest is None
 
 
+def test_revisits_take_the_latest_earlier_response(spark):
+    draw, start, rows = random.Random(9), datetime(2024, 1, 1), []
+    for i in range(400):  # made-up captures, half of them of one page
+        page, at = draw.choice(["hot"] * 5 + list("abcde")), start + timedelta(minutes=30 * draw.randint(0, 300))
+        full, tag = draw.random() < 0.4, f'"{draw.randint(0, 1)}"'
+        rows.append((i, f"http://x.example/{page}", at, 200 if full else 304, f"ETag: {tag}", tag if full else None))
+    want = {}
+    for i, url, at, status, headers, _ in rows:
+        if status == 304:
+            earlier = [(r[2], r[0], r[4]) for r in rows if r[1] == url and r[3] == 200 and r[2] < at]
+            source = max(earlier, default=None)
+            want[i] = ("no_response", None) if source is None else ("resolved" if source[2] == headers else "changed", source[1])
+    schema = "record_id long, url string, captured_at timestamp, status int, headers string, payload_digest string"
+    frame = spark.createDataFrame(rows, schema)
+    found = warc.resolve_revisits(frame).collect()
+    assert {r.record_id: (r.outcome, r.source_id) for r in found} == want and len(found) == len(want)
+    assert warc.resolve_revisits(frame.limit(0)).count() == 0
+
+
+JOBS = {
+    "quality_report": "documents", "packed_sequences": None, "personal_data": "documents", "source_mix": "documents",
+    "license_notices": "documents", "near_duplicates": "documents", "token_counts": "documents", "encoded_pieces": "documents",
+    "nearest_vectors": None, "benchmark_matches": None, "training_chats": None}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_cover_their_tables(spark, odd_dir, job):
+    rows = getattr(corpus_jobs, job)(spark, odd_dir)
+    if JOBS[job] is None:
+        assert rows.count() > 0
+    else:
+        ids = spark.read.parquet(f"{odd_dir}/{JOBS[job]}.parquet").select("doc_id")
+        assert rows.select("doc_id").exceptAll(ids).count() == ids.exceptAll(rows.select("doc_id")).count() == 0
+
+
 def test_maximal_conversations(spark, monkeypatch):
     draw = random.Random(8)
     logs = {}
