@@ -5,12 +5,15 @@ reads the audit trail again for every micro-batch and holds back each row that a
 logged before the row's arrival covers.  All other rows are delivered.  Held rows are stored
 apart, unchanged, so that nothing is lost.
 
-Each batch writes folders of its own number, and a batch that is run again after a stop
-writes them again, so no row is lost or repeated.  Readers use :func:`read_guarded`.
+Each batch writes folders of its own, named by the stream's checkpoint and the batch's number.
+A batch that is run again after a stop writes them again, so no row is lost or repeated.
+Readers use :func:`read_guarded`.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +44,18 @@ def start_purge_guard(
     """Start delivering the rows of ``source_dir`` that no logged deletion covers, and return the running query.
 
     ``table_name`` is the table's name in the trail.  With ``interval`` the query runs until
-    it is stopped; without, it takes the files present now.  A restart must name the same
-    folders.
+    it is stopped; without, it takes the files present now.  A restart names the same
+    folders; with a new checkpoint, all files are delivered once more beside what is there.
     """
     trail = AuditTrail(spark, audit_path)
+    stream = hashlib.md5(checkpoint_dir.rstrip("/").encode()).hexdigest()[:12]
 
     def deliver(batch: DataFrame, number: int) -> None:
         marked = mark_late_rows(batch, trail.read(), table_name, _LATE, date_col, arrival_col).persist()
         try:
             for late, folder in ((False, sink_dir), (True, held_dir)):
                 marked.where(F.col(_LATE) == late).drop(_LATE).write.mode("overwrite").parquet(
-                    f"{folder.rstrip('/')}/{BATCH}={number}")
+                    f"{folder.rstrip('/')}/{BATCH}={stream}-{number}")
         finally:
             marked.unpersist()
 
