@@ -93,6 +93,30 @@ def iso_day(c: Column) -> Column:
     return F.when(iso_text_shape(c) & round_trip, parsed)
 
 
+# Full-width forms of the ASCII characters that a date can hold, and their plain forms.
+_FULL_WIDTH, _PLAIN = "０１２３４５６７８９－／：\u3000", "0123456789-/: "
+
+_TRIM = r"(?U)^[\s\p{Cf}]+|[\s\p{Cf}]+$"
+_TIME_OF_DAY = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_SPELLED_DAY = (
+    rf"^([0-9]{{4}})(?:-([0-9]{{1,2}})-([0-9]{{1,2}})|/([0-9]{{1,2}})/([0-9]{{1,2}})|([0-9]{{2}})([0-9]{{2}})){_TIME_OF_DAY}\z")
+
+
+def spelled_day(c: Column) -> Column:
+    """The date named by text in any usual spelling, else NULL.
+
+    Takes ``Y-M-D``, ``Y/M/D`` (month and day of one or two digits) and ``YYYYMMDD``, each
+    with or without a time of day, which is ignored.  Full-width characters count as their
+    ASCII forms; white space and invisible format characters at either end are ignored.
+    Dates that aren't in the calendar give NULL.  Strict ISO text keeps its :func:`iso_day`.
+    """
+    plain = F.regexp_replace(F.translate(c, _FULL_WIDTH, _PLAIN), _TRIM, "")
+    year, *parts = (F.regexp_extract(plain, _SPELLED_DAY, i) for i in range(1, 8))
+    # Only one of the three spellings fills its month and day.
+    month, day = F.concat(*parts[0::2]), F.concat(*parts[1::2])
+    return iso_day(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+
+
 def day_text(day: Column) -> Column:
     """A date formatted as ``YYYY-MM-DD``."""
     return F.date_format(day, "yyyy-MM-dd")
