@@ -9,7 +9,8 @@ distances at once.  Words in which every distance has passed the radius are aban
 
 Equal fingerprints are merged before comparing, so groups of exact copies cost one
 row.  Crowded buckets are cut into chunks that meet pairwise in tasks of bounded
-size.  More ``blocks`` make smaller buckets for larger corpora; the result is the same.
+size.  More ``blocks`` make smaller buckets but more tables; their number follows from that of
+the fingerprints, so that buckets don't grow with the corpus.  The result is the same.
 
 Defined results for odd input: texts that are null or without words have
 fingerprint 0 and are linked like any others.  Rows with a null id take part, and a
@@ -31,7 +32,6 @@ from datecull.llm.components import _stored, components
 BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BLOCKS = 6
 #: Fingerprints of a bucket that one task compares with each other or another such chunk.
 CHUNK = 8192
 #: Fingerprints compared at once; small buckets share a tile.
@@ -146,12 +146,21 @@ def _links_in_buckets(radius: int):
     return run
 
 
-def close_links(prints: DataFrame, radius: int = MAX_DISTANCE, blocks: int = BLOCKS) -> DataFrame:
+def blocks_for(n: int, radius: int) -> int:
+    """The fewest bit ranges, at least ``radius + 2``, with which ``n`` unrelated fingerprints share buckets of a tile or less."""
+    blocks = radius + 2
+    while blocks < BITS and n >> BITS * (blocks - radius) // blocks > TILE:
+        blocks += 1
+    return blocks
+
+
+def close_links(prints: DataFrame, radius: int = MAX_DISTANCE, blocks: int | None = None) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints of the column ``fp`` within ``radius`` bits.
 
     ``prints`` must hold each fingerprint once.  Not every close pair is returned, but
     the links connect every close pair, directly or through others.
     """
+    blocks = blocks or blocks_for(prints.count(), radius)
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     ranges = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
     masks = [sum(chosen) for chosen in combinations(ranges, blocks - radius)]
@@ -172,7 +181,7 @@ def close_links(prints: DataFrame, radius: int = MAX_DISTANCE, blocks: int = BLO
 
 def group_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = MAX_DISTANCE,
-    shingle_words: int = SHINGLE_WORDS, blocks: int = BLOCKS,
+    shingle_words: int = SHINGLE_WORDS, blocks: int | None = None,
 ) -> DataFrame:
     """``id_col, fingerprint long, component_id`` for every row; the component is its smallest id."""
     hashed = _stored(with_fingerprint(docs, "fingerprint", text_col, shingle_words).select(

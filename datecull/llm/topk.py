@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 4096
+#: Components of all queries in a block: all vectors are copied once for each block.
+QUERY_NUMBERS = 4_194_304
 SHARD = 16_384
 FAN_IN = 16
 SCALE = 1024
@@ -52,17 +53,15 @@ def best_of_tile(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Dat
     right, ids, found = _matrix(vectors["v"], width), vectors["id"].to_numpy(), []
     for at in range(0, len(queries), 256):
         part = queries.iloc[at:at + 256]
-        scores = _tile_scores(_matrix(part["v"], width), right)
-        for query, row in zip(part["id"], scores):
-            others = np.flatnonzero(ids != query)
-            own = row[others]
-            if len(own) > k:
-                least = np.partition(own, len(own) - k)[len(own) - k]
-                above, ties = np.flatnonzero(own > least), np.flatnonzero(own == least)
-                take = np.concatenate([above, ties[:k - len(above)]])
-            else:
-                take = np.arange(len(own))
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[others[take]], "score": own[take]}))
+        asking, scores = part["id"].to_numpy(), _tile_scores(_matrix(part["v"], width), right)
+        take = ids != asking[:, None]
+        if len(ids) > k:
+            scores[~take] = np.iinfo("int64").min
+            least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k, None]
+            above, ties = scores > least, scores == least
+            take &= above | ties & (np.cumsum(ties, axis=1) <= k - above.sum(axis=1, keepdims=True))
+        query, vector = np.nonzero(take)
+        found.append(pd.DataFrame({"query_id": asking[query], "vec_id": ids[vector], "score": scores[query, vector]}))
     return pd.concat(found, ignore_index=True)
 
 
@@ -75,8 +74,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = SCALE,
     whole = vectors.where(sound).select(
         F.col(id_col).alias("id"), F.coalesce(is_query, F.lit(False)).alias("asks"),
         F.transform(v, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v"))
-    n, asked = whole.agg(F.count("*"), F.count_if("asks")).first()
-    query_blocks, shards = asked // QUERY_BLOCK + 1, n // SHARD + 1
+    n, numbers = whole.agg(F.count("*"), F.sum(F.when(F.col("asks"), F.size("v")))).first()
+    query_blocks, shards = (numbers or 0) // QUERY_NUMBERS + 1, n // SHARD + 1
     own = F.xxhash64("id")
     queries = whole.where("asks").select(
         "id", "v", F.pmod(own, F.lit(query_blocks)).alias("q"),

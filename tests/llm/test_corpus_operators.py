@@ -84,13 +84,20 @@ def test_close_fingerprints(spark, monkeypatch):
     want = groups_of(prints, close)
     signed = [x - (1 << 64) if x >> 63 else x for x in prints]
     frame = spark.createDataFrame([(x,) for x in signed], "fp long")
-    for chunk in (simhash.CHUNK, 2):  # a chunk of two splits every crowded bucket
+    # A chunk of two splits every crowded bucket; larger corpora are cut into more ranges.
+    for chunk, blocks in ((simhash.CHUNK, None), (2, None), (2, 7)):
         monkeypatch.setattr(simhash, "CHUNK", chunk)
-        links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.close_links(frame).collect()]
+        links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.close_links(frame, blocks=blocks).collect()]
         assert groups_of(prints, links) == want
         assert set(links) <= {pair for a, b in close for pair in ((a, b), (b, a))} or len(links) > 0
 
 
+def test_buckets_stay_small_in_large_corpora():
+    chosen = [simhash.blocks_for(10 ** e, 4) for e in range(16)]
+    assert chosen[0] == 6 and chosen == sorted(chosen)
+    assert all(10 ** e / 2 ** (64 * (b - 4) // b) < 2 * simhash.TILE for e, b in enumerate(chosen))
+
+
 def test_near_duplicate_groups(spark):
     words = [f"w{i}" for i in range(300)]
     near = [*words[:150], "other", *words[151:]]
@@ -234,8 +241,8 @@ def test_exact_search(spark, monkeypatch):
     for q in (i for i in whole if i % 10 == 0):
         scores = sorted(((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q))[:5]
         want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)}
-    for block, shard, fan_in in ((4096, 16_384, 16), (7, 11, 3)):
-        monkeypatch.setattr(topk, "QUERY_BLOCK", block)
+    for block, shard, fan_in in ((4096, 16_384, 16), (56, 11, 3)):
+        monkeypatch.setattr(topk, "QUERY_NUMBERS", block)
         monkeypatch.setattr(topk, "SHARD", shard)
         monkeypatch.setattr(topk, "FAN_IN", fan_in)
         found = topk.top_k(frame, F.col("vec_id") % 10 == 0, k=5).collect()
