@@ -121,7 +121,8 @@ def stream_purge_report(
     first = _newest_epoch(spark, base) + 1  # a new checkpoint numbers its batches from 0 again
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{base}/epoch={first + epoch_id:012d}")
+        # The exchange keeps one task for each partition of the state; only the finished counts meet in one file.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{base}/epoch={first + epoch_id:012d}")
 
     query = (
         counts.writeStream.outputMode("complete")

@@ -47,6 +47,26 @@ def test_report_survives_restart(spark):
     assert [(str(r[0]), r[1]) for r in read_stream_report(spark, sink).collect()] == [("2016-07-11", 1)]
 
 
+def test_report_keeps_a_task_for_each_partition_of_its_state(spark):
+    sc = spark.sparkContext
+
+    def newest_stage():
+        group = new_work_dir(spark, "mark")
+        sc.setJobGroup(group, "")
+        sc.parallelize([1], 1).count()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        tracker = sc.statusTracker()
+        return max(s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds)
+
+    first, _ = batches(spark)
+    source, sink, ckpt = (new_work_dir(spark, x) for x in ("src", "sink", "ckpt"))
+    first.coalesce(1).write.parquet(source)
+    before = newest_stage()
+    stream_purge_report(spark, source, first.schema, "date_time", "2016-07-11", "2017-05-01", sink, ckpt)
+    stages = [sc.statusTracker().getStageInfo(s) for s in range(before + 1, newest_stage())]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
+
+
 def test_running_filter_picks_up_new_files(spark):
     from datecull.streaming.purge_stream import start_purge_filter
     first, second = batches(spark)
