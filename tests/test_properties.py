@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from datecull.operators.purge import day_series, delete_day, delete_days, match_range, purge_range
@@ -200,6 +200,7 @@ def test_day_set_with_mixed_modes_matches_brute_force(spark, values, chosen):
 @settings(max_examples=200, deadline=None)
 @given(counts=st.lists(st.integers(min_value=0, max_value=1000), max_size=60),
        parts=st.integers(min_value=1, max_value=20))
+@example(counts=[1, 5, 1, 5, 1, 5, 1, 11, 11], parts=7)
 def test_balanced_slices_cover_every_day_once(counts, parts):
     from datecull.sources.jdbc import balanced_date_slices
     assert balanced_date_slices([(date(2016, 1, d), n) for d, n in [(1, 100), (2, 0), (3, 0)]], 2) == []
